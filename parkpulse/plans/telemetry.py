@@ -7,10 +7,12 @@ tables.  It reads only the columns it needs and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from parkpulse.functions.messages import NUMERIC_FIELDS
+from parkpulse.functions.messages import NUMERIC_FIELDS, THERMO_FORMAT
 from parkpulse.operators import messages as msg
 from parkpulse.operators import report
+from parkpulse.operators import temperature as temp
 from parkpulse.sources.tables import sensor_records
 
 NUMERIC = [c for _, c in NUMERIC_FIELDS]
@@ -108,3 +110,42 @@ def sensor_means_by_location(spark: SparkSession, base: str) -> DataFrame:
 
 def formatted_report(spark: SparkSession, base: str) -> DataFrame:
     return report.formatted_report(rides(spark, base, ["block_location", "speed", "vibration1", "vibration2", "safety_harness", "ambient_temp", "ambient_humidity", "moisture"]))
+
+
+# --------------------------------------------------------------- temperature
+
+def temperature_readings(spark: SparkSession, base: str) -> DataFrame:
+    """Messages of any format with a temperature, with their arrival batch."""
+    parsed = msg.parse_messages(_records(spark, base), where=F.col("temperature").isNotNull(),
+                                columns=["arrival_ts", "guid", "temperature"])
+    return msg.with_batch(parsed)
+
+
+def temperature_equals(spark: SparkSession, base: str) -> DataFrame:
+    return temp.temperature_equals(temperature_readings(spark, base))
+
+
+def temperature_above(spark: SparkSession, base: str) -> DataFrame:
+    return temp.temperature_above(temperature_readings(spark, base))
+
+
+def top_readings(spark: SparkSession, base: str) -> DataFrame:
+    return temp.top_readings(temperature_readings(spark, base))
+
+
+def peak_reading(spark: SparkSession, base: str) -> DataFrame:
+    return temp.peak_reading(temperature_readings(spark, base))
+
+
+def running_max(spark: SparkSession, base: str) -> DataFrame:
+    return temp.running_max(temperature_readings(spark, base))
+
+
+def temperature_monitor(spark: SparkSession, base: str) -> DataFrame:
+    return temp.temperature_monitor(temperature_readings(spark, base))
+
+
+def thermometer_daily(spark: SparkSession, base: str) -> DataFrame:
+    thermo = msg.parse_messages(_records(spark, base), where=F.col("format") == THERMO_FORMAT,
+                                columns=["arrival_ts", "guid", "event_time", "temperature"])
+    return temp.thermometer_daily(msg.event_times(thermo))
