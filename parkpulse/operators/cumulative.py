@@ -21,10 +21,12 @@ _COMBINE = {
 
 
 def running(df: DataFrame, series: list[str], order: str, columns: dict[str, str],
-            chunk: int = CHUNK) -> DataFrame:
+            chunk: int = CHUNK, tiebreak: list[str] = (), inclusive: bool = True) -> DataFrame:
     """Add ``running_<col>`` for each ``col -> 'sum' | 'max'`` in ``columns``:
-    the figure over all rows of the same ``series`` whose ``order`` value is at
-    or before this row's (rows with equal order values must not repeat).
+    the figure over all rows of the same ``series`` up to and including this
+    row, in order of ``order`` (a number, also cut into chunks of ``chunk``)
+    and then ``tiebreak``.  The order must be total.  With ``inclusive``
+    false the row itself is left out (the figure over earlier rows only).
     """
     chunk_col = F.floor(F.col(order) / F.lit(chunk)).cast("bigint")
     keyed = df.withColumn("_chunk", chunk_col).repartition(*[F.col(c) for c in series], F.col("_chunk"))
@@ -34,7 +36,8 @@ def running(df: DataFrame, series: list[str], order: str, columns: dict[str, str
     carry = per_chunk.select(*series, "_chunk", *[
         _COMBINE[how][0](F.col(f"_c_{c}")).over(before).alias(f"_carry_{c}") for c, how in columns.items()])
     joined = keyed.join(carry, [*series, "_chunk"], "left")
-    within = Window.partitionBy(*series, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    within = (Window.partitionBy(*series, "_chunk").orderBy(order, *tiebreak)
+              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     out = joined
     for c, how in columns.items():
         agg, combine = _COMBINE[how]

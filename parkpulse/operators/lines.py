@@ -31,7 +31,7 @@ def metric_pattern(keys: list[str] = LINE_KEYS) -> str:
     return f'"({"|".join(keys)})"\\s*:\\s*({NUMBER})(?=[,\\s]|$)'
 
 
-def extract_line_metrics(lines: DataFrame, keys: list[str] = LINE_KEYS) -> DataFrame:
+def extract_line_metrics(lines: DataFrame, keys: list[str] = LINE_KEYS, dedupe: bool = True) -> DataFrame:
     """One row per value: ``partition, offset, arrival_ts, metric, value,
     value_text``.  Lines repeated at one coordinate count once.
 
@@ -49,7 +49,8 @@ def extract_line_metrics(lines: DataFrame, keys: list[str] = LINE_KEYS) -> DataF
         "topic", "partition", "offset", "arrival_ts",
         F.when(key.rlike("^vibration[12]$"), F.lit("vibration")).otherwise(key).alias("metric"),
         F.col("_p.v").alias("value_text"))
-    return vals.distinct().select("partition", "offset", "arrival_ts", "metric",
+    vals = vals.distinct() if dedupe else vals
+    return vals.select("partition", "offset", "arrival_ts", "metric",
                                   F.col("value_text").cast("double").alias("value"), "value_text")
 
 

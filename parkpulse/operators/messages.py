@@ -8,7 +8,7 @@ delivery and count once.  A value holding one JSON object is one message
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkpulse.functions import messages as M
@@ -39,7 +39,8 @@ def _items(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
 
 
 def parse_messages(records: DataFrame, keep: tuple[str, ...] = ("arrival_ts",),
-                   where: Column | None = None, columns: list[str] | None = None) -> DataFrame:
+                   where: Column | None = None, columns: list[str] | None = None,
+                   dedupe: bool = True) -> DataFrame:
     """One row per message with its coordinates, element and flattened fields.
 
     Parsing is narrow (no shuffle).  ``where`` and ``columns`` are applied
@@ -51,6 +52,8 @@ def parse_messages(records: DataFrame, keep: tuple[str, ...] = ("arrival_ts",),
 
     Each element is parsed inside the array before exploding, so a filter
     on message fields cannot be pushed below the parse and run it twice.
+    ``dedupe=False`` skips the de-duplication, for streams that already
+    dropped repeated records with a watermark.
     """
     docs = _documents(records, keep)
     items = docs.select(*COORDINATES, *keep, M.message_items(F.col("_docs"), F.col("_head")).alias("_items"))
@@ -64,13 +67,13 @@ def parse_messages(records: DataFrame, keep: tuple[str, ...] = ("arrival_ts",),
         flat = flat.where(where)
     if columns is not None:
         flat = flat.select(*MESSAGE_KEY, *[c for c in columns if c not in MESSAGE_KEY])
-    return flat.distinct()
+    return flat.distinct() if dedupe else flat
 
 
 def parse_rides(records: DataFrame, keep: tuple[str, ...] = ("arrival_ts",),
-                columns: list[str] | None = None) -> DataFrame:
+                columns: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """Ride-format messages only, filtered before de-duplication."""
-    return parse_messages(records, keep, where=F.col("format") == M.RIDE_FORMAT, columns=columns)
+    return parse_messages(records, keep, where=F.col("format") == M.RIDE_FORMAT, columns=columns, dedupe=dedupe)
 
 
 def ride_messages(messages: DataFrame) -> DataFrame:
@@ -108,9 +111,9 @@ LANDED_COLUMNS = (MESSAGE_KEY + ["arrival_ts", "guid", "destination", "event_tim
                   + [c for _, c, _ in M.DATA_FIELDS])
 
 
-def land_telemetry(records: DataFrame) -> DataFrame:
+def land_telemetry(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """The typed, flattened telemetry table: one row per record element."""
-    msgs = event_times(parse_messages(records))
+    msgs = event_times(parse_messages(records, dedupe=dedupe))
     return msgs.select(*LANDED_COLUMNS)
 
 

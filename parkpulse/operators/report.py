@@ -202,3 +202,55 @@ def formatted_report(rides: DataFrame) -> DataFrame:
     for name in ["ambient_temp", "humidity", "moisture"]:
         cols.append(F.format_number(F.col(src[name]), DISPLAY_DECIMALS[name]).alias(name))
     return rep.select(*cols)
+
+
+# Measures of the block report that are means: output column -> input column.
+REPORT_MEANS = {"avg_speed": "speed", "avg_vibration1": "vibration1", "avg_vibration2": "vibration2",
+                "harness_rate": "safety_harness", "avg_ambient_temp": "ambient_temp",
+                "avg_ambient_humidity": "ambient_humidity", "moisture_rate": "moisture"}
+
+
+def block_partials(rides: DataFrame, by: list[str]) -> DataFrame:
+    """Mergeable sums and counts behind the block report.
+
+    Partials of one group computed from different slices of the data (for
+    example two micro-batches) add up to the partials of the whole group.
+    """
+    aggs = [F.count(F.lit(1)).alias("messages")]
+    for out, src in REPORT_MEANS.items():
+        aggs += [F.sum(F.col(src).cast("double")).alias(f"s_{out}"), F.count(src).alias(f"n_{out}")]
+    return rides.groupBy(*by).agg(*aggs)
+
+
+def finish_block_report(partials: DataFrame, by: list[str]) -> DataFrame:
+    """Merge partials per group and turn them into the block report."""
+    aggs = [F.sum("messages").cast("bigint").alias("messages")]
+    for out in REPORT_MEANS:
+        aggs += [F.sum(f"s_{out}").alias(f"s_{out}"), F.sum(f"n_{out}").alias(f"n_{out}")]
+    merged = partials.groupBy(*by).agg(*aggs)
+    means = {out: F.when(F.col(f"n_{out}") > 0, F.col(f"s_{out}") / F.col(f"n_{out}")) for out in REPORT_MEANS}
+    cols = []
+    for c in REPORT_COLUMNS:
+        if c == "messages":
+            cols.append(F.col("messages"))
+        elif c == "needs_maintenance":
+            cols.append(_needs_maintenance(means["harness_rate"]).alias(c))
+        else:
+            cols.append(means[c].alias(c))
+    return merged.select(*by, *cols)
+
+
+def mass_partials(rides: DataFrame, by: list[str] = ["batch_id"]) -> DataFrame:
+    """Mergeable count, sum, sum of squares, min and max of train mass."""
+    m = F.col("total_train_mass")
+    return rides.groupBy(*by).agg(F.count(m).alias("n"), F.sum(m).alias("s"), F.sum(m * m).alias("ss"),
+                                  F.min(m).alias("min"), F.max(m).alias("max"))
+
+
+def finish_mass_stats(partials: DataFrame, by: list[str] = ["batch_id"]) -> DataFrame:
+    merged = partials.groupBy(*by).agg(F.sum("n").cast("bigint").alias("n"), F.sum("s").alias("s"),
+                                       F.sum("ss").alias("ss"), F.min("min").alias("min"), F.max("max").alias("max"))
+    n, s, ss = F.col("n"), F.col("s"), F.col("ss")
+    var = (ss - s * s / n) / (n - 1)
+    return merged.select(*by, "n", F.when(n > 0, s / n).alias("mean"),
+                         F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"), "min", "max")

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkpulse.functions.messages import NUMERIC_FIELDS, THERMO_FORMAT
+from parkpulse.functions.messages import DATA_FIELDS, NUMERIC_FIELDS, THERMO_FORMAT
+from parkpulse.operators import eventtime, quality, report, sketches
 from parkpulse.operators import messages as msg
-from parkpulse.operators import report
 from parkpulse.operators import temperature as temp
 from parkpulse.sources.tables import sensor_records
 
@@ -149,3 +149,66 @@ def thermometer_daily(spark: SparkSession, base: str) -> DataFrame:
     thermo = msg.parse_messages(_records(spark, base), where=F.col("format") == THERMO_FORMAT,
                                 columns=["arrival_ts", "guid", "event_time", "temperature"])
     return temp.thermometer_daily(msg.event_times(thermo))
+
+
+# ------------------------------------------------------------ quality checks
+
+ALL_RIDE_FIELDS = ["guid", "destination", "event_time"] + [c for _, c, _ in DATA_FIELDS]
+
+
+def dated_rides(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
+    """Ride messages with ``event_ts``, ``lag_seconds`` and arrival batch."""
+    cols = list(dict.fromkeys(["arrival_ts", "event_time", *columns]))
+    return msg.with_batch(msg.event_times(msg.parse_rides(_records(spark, base), columns=cols)))
+
+
+def contract_violations(spark: SparkSession, base: str) -> DataFrame:
+    return quality.contract_violations(msg.parse_rides(_records(spark, base), keep=(), columns=ALL_RIDE_FIELDS))
+
+
+def lap_summary(spark: SparkSession, base: str) -> DataFrame:
+    return quality.lap_summary(dated_rides(spark, base, ["guid", "destination", "block_location", "safety_harness",
+                                                         "passenger_count", "total_train_mass"]))
+
+
+def block_name_audit(spark: SparkSession, base: str) -> DataFrame:
+    return quality.block_name_audit(msg.parse_rides(_records(spark, base), keep=(), columns=["block_location"]))
+
+
+def ride_fault_days(spark: SparkSession, base: str) -> DataFrame:
+    return quality.ride_fault_days(dated_rides(spark, base, ["destination", "block_location", "safety_harness"]))
+
+
+def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    return quality.late_arrivals(dated_rides(spark, base, ["destination"]))
+
+
+def resent_messages(spark: SparkSession, base: str) -> DataFrame:
+    return quality.resent_messages(_records(spark, base))
+
+
+def payload_shapes(spark: SparkSession, base: str) -> DataFrame:
+    return quality.payload_shapes(quality.raw_messages(_records(spark, base)))
+
+
+def discover_schema(spark: SparkSession, base: str) -> DataFrame:
+    return quality.discover_schema(quality.raw_messages(_records(spark, base)))
+
+
+# ------------------------------------------------- sketches and event time
+
+def approx_distinct_guids(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_distinct_guids(dated_rides(spark, base, ["guid", "destination"]))
+
+
+def sensor_quantiles_by_location(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.sensor_quantiles_by_location(rides(spark, base, ["block_location", "speed", "vibration1"]))
+
+
+def lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    parsed = msg.parse_messages(_records(spark, base), columns=["arrival_ts", "event_time"])
+    return sketches.lag_quantiles(msg.event_times(parsed))
+
+
+def windowed_block_means(spark: SparkSession, base: str) -> DataFrame:
+    return eventtime.windowed_block_means(dated_rides(spark, base, ["block_location", "speed", "safety_harness"]))
