@@ -124,7 +124,10 @@ def encode_messages(rides: DataFrame) -> DataFrame:
     (``to_json`` drops null struct fields).  One value per message, with no
     line break.
     """
-    data = F.struct(*[F.col(c).alias(k) for k, c, _ in M.DATA_FIELDS if k in M.CURRENT_RIDE_FIELDS])
+    # Every superset field is written; null ones are dropped by to_json, so a
+    # current-shape message carries its thirteen fields and an older shape
+    # keeps its own (re-parsing gives back the same row).
+    data = F.struct(*[F.col(c).alias(k) for k, c, _ in M.DATA_FIELDS])
     envelope = F.struct(
         F.col("guid").alias("guid"),
         F.col("destination").alias("destination"),
@@ -143,3 +146,18 @@ def message_texts(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return (_items(records, keep)
             .select(*COORDINATES, "element", *keep, F.col("_item").alias("text"))
             .distinct())
+
+
+def query_messages(messages: DataFrame, sql: str, table: str = "messages") -> DataFrame:
+    """Run ``sql`` against ``messages`` exposed as the temporary view ``table``.
+
+    The statement is analysed while the view exists; the view is dropped
+    right after, so it never outlives the call.  Run it inside
+    ``foreachBatch`` to query each micro-batch on its own.
+    """
+    spark = messages.sparkSession
+    messages.createOrReplaceTempView(table)
+    try:
+        return spark.sql(sql)
+    finally:
+        spark.catalog.dropTempView(table)

@@ -212,3 +212,18 @@ def lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def windowed_block_means(spark: SparkSession, base: str) -> DataFrame:
     return eventtime.windowed_block_means(dated_rides(spark, base, ["block_location", "speed", "safety_harness"]))
+
+
+# Example statement for ``query_messages``: a per-batch summary that any
+# user statement over the ``messages`` view can replace.
+BATCH_SUMMARY_SQL = """
+SELECT batch_id, format, count(*) AS messages, count(temperature) AS readings,
+       max(temperature) AS batch_max, avg(speed) AS avg_speed
+FROM messages
+GROUP BY batch_id, format
+"""
+
+
+def query_messages(spark: SparkSession, base: str, sql: str = BATCH_SUMMARY_SQL) -> DataFrame:
+    """Parsed messages with their batch as the ``messages`` view, queried by ``sql``."""
+    return msg.query_messages(msg.with_batch(all_messages(spark, base)), sql)
