@@ -29,10 +29,10 @@ def line_count(lines: DataFrame) -> DataFrame:
 def first_row(lines: DataFrame) -> DataFrame:
     """First line of the first document, by doc_id then line number.
 
-    ``min`` over a struct is an ordinary partial aggregate, so no sort of
-    the corpus is needed to find one row.
+    Only first lines (one per document) reach the aggregate, a partial
+    ``min`` over ``(doc_id, line)``, so no sort of the corpus is needed.
     """
-    first = lines.agg(F.min(F.struct("doc_id", "line_no", "line")).alias("f"))
+    first = lines.where(F.col("line_no") == 1).agg(F.min(F.struct("doc_id", "line")).alias("f"))
     return first.where(F.col("f").isNotNull()).select("f.doc_id", "f.line")
 
 
@@ -64,15 +64,23 @@ def word_count(lines: DataFrame) -> DataFrame:
 
 def text_summary(lines: DataFrame, needle: str = "Spark") -> DataFrame:
     """Line count, first line, lines with ``needle``, widest line and the
-    number of distinct words, in one aggregate over the token rows."""
-    w = words(lines)
-    head = F.col("pos") == 0
-    agg = w.agg(
-        F.count_if(head).cast("bigint").alias("lines"),
-        F.min(F.when(head, F.struct("doc_id", "line_no", "line"))).alias("_first"),
-        F.count_if(head & F.col("line").contains(needle)).cast("bigint").alias("spark_lines"),
-        F.max("tokens").cast("bigint").alias("max_words"),
-        F.count_distinct("word").alias("distinct_words"),
-    )
-    return agg.select("lines", F.col("_first.line").alias("first_line"), "spark_lines", "max_words",
-                      "distinct_words")
+    number of distinct words, as one row.
+
+    Three hash-aggregatable parts (line figures, the first line, distinct
+    words) each give one row; a union of the three rows and a final
+    aggregate put them together without a join.
+    """
+    line = F.col("line")
+    figures = lines.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(line.contains(needle)).cast("bigint").alias("spark_lines"),
+        F.max(F.size(line_tokens(line))).cast("bigint").alias("max_words"))
+    first = first_row(lines).select(F.col("line").alias("first_line"))
+    distinct = word_count(lines).agg(F.count(F.lit(1)).alias("distinct_words"))
+    parts = [figures, first, distinct]
+    cols = {"lines": "bigint", "first_line": "string", "spark_lines": "bigint", "max_words": "bigint",
+            "distinct_words": "bigint"}
+    aligned = [p.select(*[(F.col(c) if c in p.columns else F.lit(None)).cast(t).alias(c) for c, t in cols.items()])
+               for p in parts]
+    union = aligned[0].unionByName(aligned[1]).unionByName(aligned[2])
+    return union.agg(*[F.max(c).alias(c) for c in cols])

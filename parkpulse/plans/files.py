@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from parkpulse.operators import readings as R
 from parkpulse.operators import sealed as S
 from parkpulse.operators import text as T
-from parkpulse.sources.tables import documents, reading_files, sealed_files, vault_keys
+from parkpulse.sources.tables import documents, reading_files, sealed_files, spread, vault_keys
 
 
 # ---------------------------------------------------------------- text lines
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
-    return T.text_lines(documents(spark, base).select("doc_id", "text"))
+    return T.text_lines(spread(documents(spark, base).select("doc_id", "text"), ["doc_id"]))
 
 
 def line_count(spark: SparkSession, base: str) -> DataFrame:
@@ -52,7 +52,7 @@ def text_summary(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------- reading files
 
 def _files(spark: SparkSession, base: str) -> DataFrame:
-    return reading_files(spark, base).select("file_id", "body")
+    return spread(reading_files(spark, base).select("file_id", "body"), ["file_id"])
 
 
 def _tokens(spark: SparkSession, base: str) -> DataFrame:

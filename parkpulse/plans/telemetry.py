@@ -13,13 +13,14 @@ from parkpulse.functions.messages import DATA_FIELDS, NUMERIC_FIELDS, THERMO_FOR
 from parkpulse.operators import eventtime, quality, report, sketches
 from parkpulse.operators import messages as msg
 from parkpulse.operators import temperature as temp
-from parkpulse.sources.tables import sensor_records
+from parkpulse.sources.tables import sensor_records, spread
 
 NUMERIC = [c for _, c in NUMERIC_FIELDS]
 
 
 def _records(spark: SparkSession, base: str) -> DataFrame:
-    return sensor_records(spark, base).select("topic", "partition", "offset", "value", "arrival_ts")
+    recs = sensor_records(spark, base).select("topic", "partition", "offset", "value", "arrival_ts")
+    return spread(recs, ["topic", "partition", "offset"])
 
 
 def all_messages(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:

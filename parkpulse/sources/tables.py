@@ -65,3 +65,18 @@ def vault_keys(spark: SparkSession, base: str) -> DataFrame:
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "documents")
+
+
+def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than
+    there are task slots (a few large files or row groups).
+
+    With ``keys`` the rows are hash-partitioned on them, so a later
+    de-duplication or grouping on a superset of the keys needs no second
+    shuffle.  Large inputs already have more partitions than slots and are
+    returned unchanged, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys) if keys else df.repartition(slots)
