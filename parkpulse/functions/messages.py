@@ -53,6 +53,8 @@ ENVELOPE_COLUMNS = ["guid", "destination", "event_time", "format"]
 MESSAGE_COLUMNS = ENVELOPE_COLUMNS + [c for _, c, _ in DATA_FIELDS]
 
 JSON_SPACE = "[ \\t\\r\\n]"
+# Strict JSON: Spark's reader would otherwise take single-quoted strings.
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 
 def documents(value: Column) -> Column:
@@ -62,7 +64,7 @@ def documents(value: Column) -> Column:
     parser reject anything after the first document (two glued documents,
     trailing text), which a plain ``from_json`` silently ignores.
     """
-    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", JSON_OPTIONS)
 
 
 def first_char(value: Column) -> Column:
@@ -78,7 +80,7 @@ def record_reason(value: Column, docs: Column, head: Column) -> Column:
     'empty', 'not_json' (not exactly one JSON document) or 'not_object'
     (valid JSON that is neither an object nor an array holding an object).
     """
-    items = F.from_json(docs[0], "array<string>")
+    items = F.from_json(docs[0], "array<string>", JSON_OPTIONS)
     has_object = F.exists(items, lambda x: x.startswith("{"))
     return (
         F.when(value.isNull(), F.lit("null"))
@@ -100,7 +102,7 @@ def message_items(docs: Column, head: Column) -> Column:
     single = (F.size(docs) == 1)
     return (
         F.when(single & (head == "{"), F.array(docs[0]))
-        .when(single & (head == "["), F.from_json(docs[0], "array<string>"))
+        .when(single & (head == "["), F.from_json(docs[0], "array<string>", JSON_OPTIONS))
     )
 
 
@@ -130,4 +132,4 @@ def flatten_message(msg: Column) -> list[Column]:
 
 def parse_message(item: Column) -> Column:
     """Parse one message object under the superset schema."""
-    return F.from_json(item, MESSAGE_DDL)
+    return F.from_json(item, MESSAGE_DDL, JSON_OPTIONS)

@@ -13,6 +13,7 @@ from parkpulse.functions.messages import DATA_FIELDS, NUMERIC_FIELDS, THERMO_FOR
 from parkpulse.operators import eventtime, quality, report, sketches
 from parkpulse.operators import messages as msg
 from parkpulse.operators import temperature as temp
+from parkpulse.sources import sinks
 from parkpulse.sources.tables import sensor_records, spread
 
 NUMERIC = [c for _, c in NUMERIC_FIELDS]
@@ -228,3 +229,23 @@ GROUP BY batch_id, format
 def query_messages(spark: SparkSession, base: str, sql: str = BATCH_SUMMARY_SQL) -> DataFrame:
     """Parsed messages with their batch as the ``messages`` view, queried by ``sql``."""
     return msg.query_messages(msg.with_batch(all_messages(spark, base)), sql)
+
+
+# ------------------------------------------------------------------ outputs
+
+def write_maintenance_report(spark: SparkSession, base: str, out: str) -> None:
+    """Batch run of the report job: report and mass tables partitioned by
+    batch (a rerun replaces its batches), alerts and quarantined records."""
+    sinks.write_report(maintenance_report(spark, base), f"{out}/report")
+    sinks.write_report(mass_stats(spark, base), f"{out}/mass_stats")
+    sinks.write_report(vibration_alerts(spark, base), f"{out}/vibration_alerts")
+    sinks.write_table(quarantine_records(spark, base), f"{out}/quarantine")
+
+
+def land_telemetry_into(spark: SparkSession, base: str, table: str, quarantine: str) -> int:
+    """Merge the record log into the telemetry table keyed by record
+    coordinates and element; bad records go to ``quarantine``."""
+    rows = land_telemetry(spark, base).withColumn("arrival_date", F.to_date("arrival_ts"))
+    version = sinks.upsert(spark, rows, table, msg.MESSAGE_KEY)
+    sinks.write_table(quarantine_records(spark, base), quarantine)
+    return version
