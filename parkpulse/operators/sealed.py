@@ -56,8 +56,15 @@ def decrypt_files(sealed: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def failures(opened: DataFrame) -> DataFrame:
-    """Files that did not open, with the reason (for the failure report)."""
-    return opened.where(F.col("status") != OPENED).select("file_id", "key_id", "status")
+    """Files that did not open, with the reason (for the failure report).
+
+    The status test is an aggregate over (file, key, status) rows: a plain
+    filter would be pushed back into the decryption projection and inline
+    the whole key derivation into its condition.
+    """
+    flagged = opened.groupBy("file_id", "key_id", "status").agg(
+        F.count_if(F.col("status") != OPENED).alias("_failed"))
+    return flagged.where(F.col("_failed") > 0).select("file_id", "key_id", "status")
 
 
 def sealed_file_failures(opened: DataFrame) -> DataFrame:

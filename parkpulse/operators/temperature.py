@@ -36,7 +36,8 @@ def top_readings(rd: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` hottest readings per batch; ties by arrival and position."""
     ranked = ranked_within(rd, ["batch_id"], [F.col("temperature").desc(), F.col("arrival_ts"),
                                               F.col("partition"), F.col("offset"), F.col("element")], k)
-    return ranked.select("batch_id", "rank", "topic", "partition", "offset", "element", "guid", "temperature")
+    return ranked.select("batch_id", "rank", "topic", "partition", "offset", "element", "guid", "temperature",
+                         "arrival_ts")
 
 
 def peak_reading(rd: DataFrame) -> DataFrame:

@@ -63,10 +63,6 @@ def parse_readings(spark: SparkSession, base: str) -> DataFrame:
     return _tokens(spark, base)
 
 
-def invalid_readings(spark: SparkSession, base: str) -> DataFrame:
-    return R.invalid_tokens(_tokens(spark, base))
-
-
 def token_histogram(spark: SparkSession, base: str) -> DataFrame:
     return R.token_histogram(_tokens(spark, base))
 
@@ -130,3 +126,18 @@ def encrypt_files(spark: SparkSession, base: str, key_id: int | None = None) ->
 def rotate_sealed_keys(spark: SparkSession, base: str, target_key_id: int | None = None) -> DataFrame:
     target_key_id = first_key_id(spark, base) if target_key_id is None else target_key_id
     return S.rotate_sealed_keys(sealed_files(spark, base), vault_keys(spark, base), target_key_id)
+
+
+def reading_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens of the reading files that are not integer readings."""
+    return R.invalid_tokens(_tokens(spark, base))
+
+
+def sealed_file_report(spark: SparkSession, base: str) -> DataFrame:
+    """Every sealed file that does not open, with its key and the reason."""
+    return S.failures(_opened(spark, base))
+
+
+def write_word_counts(spark: SparkSession, base: str, path: str) -> None:
+    """The word frequency table of the text corpus, as Parquet."""
+    T.word_count(_lines(spark, base)).write.mode("overwrite").parquet(path)

@@ -132,7 +132,7 @@ def temperature_above(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_readings(spark: SparkSession, base: str) -> DataFrame:
-    return temp.top_readings(temperature_readings(spark, base))
+    return temp.top_readings(temperature_readings(spark, base)).drop("arrival_ts")
 
 
 def peak_reading(spark: SparkSession, base: str) -> DataFrame:

@@ -125,12 +125,19 @@ def start_temperature_monitor(records: DataFrame, out: str, checkpoint: str,
                                              F.count_if(t == 100.0).alias("at_100"),
                                              F.count_if(t > 85.0).alias("above_85"))
         write_epoch(partial, _sub(out, "partials"), epoch_id)
-        write_epoch(temp.top_readings(rd, k).withColumn("arrival_ts", F.lit(None).cast("timestamp")),
-                    _sub(out, "top"), epoch_id)
+        write_epoch(temp.top_readings(rd, k), _sub(out, "top"), epoch_id)
+        write_epoch(quality.discover_schema(quality.raw_messages(df)), _sub(out, "schema"), epoch_id)
         rd.unpersist()
     return _start(without_repeats(records), batch, checkpoint, trigger)
 
 
+def top_readings_result(spark: SparkSession, out: str, k: int = 100) -> DataFrame:
+    """The k hottest readings of each batch over all micro-batches."""
+    top = read_epochs(spark, _sub(out, "top"))
+    return report.ranked_within(top.drop("rank"), ["batch_id"], [
+        F.col("temperature").desc(), F.col("arrival_ts"), F.col("partition"), F.col("offset"), F.col("element")], k)
+
+
 def temperature_monitor_result(spark: SparkSession, out: str) -> DataFrame:
     parts = read_epochs(spark, _sub(out, "partials")).groupBy("batch_id").agg(
         F.sum("readings").cast("bigint").alias("readings"), F.max("batch_max").alias("batch_max"),
