@@ -55,3 +55,25 @@ def last_marker(df: DataFrame, series: list[str], order: str, marker: Column, na
     marked = df.withColumn("_mark", marker)
     return (running(marked, series, order, {"_mark": "max"}, chunk)
             .withColumnRenamed("running__mark", name).drop("_mark"))
+
+
+def rank_within(df: DataFrame, series: list[str], order: list[str], name: str = "rank",
+                ranges: int | None = None) -> DataFrame:
+    """Add ``name``: the 1-based position of each row within its ``series``
+    in ``order`` (which must be total), for any size of series.
+
+    Rows are range-partitioned on ``series + order`` (bounds from a sample),
+    so a series holding a third of all rows is cut into many balanced
+    ranges.  Each range counts its rows per series; a small window over
+    those counts gives every range the number of earlier rows, which is
+    added to the row number inside the range.
+    """
+    n = ranges or df.sparkSession.sparkContext.defaultParallelism * 4
+    cut = df.repartitionByRange(n, *series, *order).withColumn("_range", F.spark_partition_id())
+    counts = cut.groupBy(*series, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*series).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = counts.select(*series, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
+    within = Window.partitionBy(*series, "_range").orderBy(*order)
+    ranked = cut.join(carry, [*series, "_range"]).withColumn(
+        name, (F.col("_carry") + F.row_number().over(within)).cast("bigint"))
+    return ranked.drop("_range", "_carry")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkpulse.functions.times import batch_id
-from parkpulse.operators.cumulative import running
+from parkpulse.operators.cumulative import rank_within, running
 
 # Watched payload keys, in producer order.
 LINE_KEYS = ["ambientTemp", "ambientHumidity", "passengerCount", "totalTrainMass", "speed", "acceleration",
@@ -94,12 +94,10 @@ def sorted_values(values: DataFrame, metric: str = "ambientTemp", lexical: bool
                   seconds: int = 2) -> DataFrame:
     """Values of one metric ranked within each batch, numerically or as text.
 
-    The window is partitioned by batch, so a task holds one 2-second batch.
+    The rank is computed over range partitions of (batch, value, position),
+    so even a batch holding most of the values is spread over many tasks.
     """
-    from pyspark.sql import Window
     v = values.where(F.col("metric") == metric).withColumn("batch_id", batch_id("arrival_ts", seconds))
-    key = F.col("value_text") if lexical else F.col("value")
-    w = Window.partitionBy("batch_id").orderBy(key, F.col("partition"), F.col("offset"))
-    ranked = v.withColumn("rank", F.row_number().over(w).cast("bigint"))
-    last = "value_text" if lexical else "value"
-    return ranked.select("batch_id", "rank", "partition", "offset", last)
+    key = "value_text" if lexical else "value"
+    ranked = rank_within(v, ["batch_id"], [key, "partition", "offset"])
+    return ranked.select("batch_id", "rank", "partition", "offset", key)
