@@ -3,7 +3,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pyarrow.compute as pc
 
 from parkpulse.plans import lines as line_plans
 from parkpulse.plans import telemetry
