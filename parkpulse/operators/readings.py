@@ -87,5 +87,5 @@ def histogram_lines(hist: DataFrame) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write one text line per row as a text folder (overwrites ``path``)."""
-    lines.write.mode("overwrite").text(path)
+    """Write one text line per row as a new text folder."""
+    lines.write.text(path)

@@ -140,4 +140,4 @@ def sealed_file_report(spark: SparkSession, base: str) -> DataFrame:
 
 def write_word_counts(spark: SparkSession, base: str, path: str) -> None:
     """The word frequency table of the text corpus, as Parquet."""
-    T.word_count(_lines(spark, base)).write.mode("overwrite").parquet(path)
+    T.word_count(_lines(spark, base)).write.parquet(path)

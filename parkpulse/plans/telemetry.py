@@ -236,16 +236,16 @@ def query_messages(spark: SparkSession, base: str, sql: str = BATCH_SUMMARY_SQL)
 def write_maintenance_report(spark: SparkSession, base: str, out: str) -> None:
     """Batch run of the report job: report and mass tables partitioned by
     batch (a rerun replaces its batches), alerts and quarantined records."""
-    sinks.write_report(maintenance_report(spark, base), f"{out}/report")
-    sinks.write_report(mass_stats(spark, base), f"{out}/mass_stats")
-    sinks.write_report(vibration_alerts(spark, base), f"{out}/vibration_alerts")
-    sinks.write_table(quarantine_records(spark, base), f"{out}/quarantine")
+    sinks.write_report(spark, maintenance_report(spark, base), f"{out}/report")
+    sinks.write_report(spark, mass_stats(spark, base), f"{out}/mass_stats")
+    sinks.write_report(spark, vibration_alerts(spark, base), f"{out}/vibration_alerts")
+    sinks.upsert(spark, quarantine_records(spark, base), f"{out}/quarantine", ["topic", "partition", "offset"])
 
 
 def land_telemetry_into(spark: SparkSession, base: str, table: str, quarantine: str) -> int:
     """Merge the record log into the telemetry table keyed by record
     coordinates and element; bad records go to ``quarantine``."""
-    rows = land_telemetry(spark, base).withColumn("arrival_date", F.to_date("arrival_ts"))
+    rows = land_telemetry(spark, base)
     version = sinks.upsert(spark, rows, table, msg.MESSAGE_KEY)
-    sinks.write_table(quarantine_records(spark, base), quarantine)
+    sinks.upsert(spark, quarantine_records(spark, base), quarantine, ["topic", "partition", "offset"])
     return version

@@ -1,8 +1,9 @@
 """Writers for job outputs.
 
-Paths are always arguments.  Writers replace only what they are asked to:
-report tables overwrite the partitions present in the new data, and the
-telemetry table is versioned, each version a complete merged copy.
+Paths are always arguments and nothing already stored is deleted.  Plain
+writers refuse an existing path.  Tables that change (the per-batch report,
+the telemetry table) are versioned: each write adds a ``version=<n>``
+partition holding the complete merged table, and readers take the newest.
 """
 
 from __future__ import annotations
@@ -12,16 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the
-    partitions it contains (a rerun of a batch replaces that batch)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def _write_version(df: DataFrame, path: str, version: int) -> None:
+    # Dynamic overwrite touches only the new version's own partition.
+    (df.withColumn("version", F.lit(version)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path))
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    """Per-batch report tables, one partition per ``batch_id``."""
-    write_partitions(report, path, ["batch_id"])
+def write_report(spark: SparkSession, report: DataFrame, path: str) -> int:
+    """Per-batch report tables: a new version in which the batches present in
+    ``report`` replace their earlier rows (a rerun of a batch replaces that
+    batch) and all other batches are kept."""
+    return upsert(spark, report, path, ["batch_id"])
 
 
 def _latest_version(spark: SparkSession, path: str) -> int | None:
@@ -53,7 +55,7 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: list[str])
         old = spark.read.parquet(path).where(F.col("version") == v).drop("version")
         merged = old.join(new_rows.select(*keys), keys, "left_anti").unionByName(new_rows)
     nxt = 0 if v is None else v + 1
-    write_partitions(merged.withColumn("version", F.lit(nxt)), path, ["version"])
+    _write_version(merged, path, nxt)
     return nxt
 
 
@@ -62,12 +64,12 @@ def write_sealed_files(sealed: DataFrame, path: str) -> None:
     holding that file's body alone.  Bodies end in a line break, which the
     text writer adds back after each row."""
     body = F.regexp_replace("body", "\n\\z", "")
-    (sealed.select("file_id", body.alias("body")).repartition("file_id").write.mode("overwrite")
-     .partitionBy("file_id").text(path))
+    sealed.select("file_id", body.alias("body")).repartition("file_id").write.partitionBy("file_id").text(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    """Write a new table; an existing path is an error, never replaced."""
+    df.write.parquet(path)
 
 
 def append_alerts(alerts: DataFrame, path: str) -> None:

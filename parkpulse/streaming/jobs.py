@@ -261,10 +261,24 @@ def start_reassemble(lines: DataFrame, out: str, checkpoint: str,
         _frame, FRAME_OUTPUT, FRAME_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
+        df.persist()
         write_epoch(df, _sub(out, "frames"), epoch_id)
+        finished = df.where(F.col("final"))
+        write_epoch(finished.where(~_one_object(F.col("text"))).drop("final"), _sub(out, "quarantine"), epoch_id)
+        df.unpersist()
     return _start(framed, batch, checkpoint, trigger)
 
 
+def _clean_text(text):
+    return F.regexp_replace(text, r"\},(\s*)\z", "}$1")
+
+
+def _one_object(text):
+    """True when the framed text (trailing comma dropped) is one JSON object."""
+    t = _clean_text(text)
+    return F.coalesce((F.size(M.documents(t)) == 1) & (M.first_char(t) == "{"), F.lit(False))
+
+
 def reassemble_result(spark: SparkSession, out: str) -> DataFrame:
     """Finished messages, plus each partition's open message as the stream
     left it (the partition's last message)."""
@@ -274,8 +288,5 @@ def reassemble_result(spark: SparkSession, out: str) -> DataFrame:
     tail = pending.join(finals.select("topic", "partition", "first_offset"),
                         ["topic", "partition", "first_offset"], "left_anti").drop("final", "_k")
     msgs = finals.unionByName(tail.select(*finals.columns))
-    text = F.regexp_replace("text", r"\},(\s*)\z", "}$1")
-    docs = M.documents(text)
-    valid = F.coalesce((F.size(docs) == 1) & (M.first_char(text) == "{"), F.lit(False))
-    return msgs.select("topic", "partition", "first_offset", "last_offset", "line_count", text.alias("text"),
-                       valid.alias("valid"))
+    return msgs.select("topic", "partition", "first_offset", "last_offset", "line_count",
+                       _clean_text(F.col("text")).alias("text"), _one_object(F.col("text")).alias("valid"))

@@ -50,7 +50,11 @@ def without_repeats(records: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
 
 
 def write_epoch(df: DataFrame, folder: str, epoch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows to ``folder/epoch=<id>`` (overwrite)."""
+    """Write one micro-batch's rows to ``folder/epoch=<id>``.
+
+    Only this job writes that folder; when Spark replays the micro-batch
+    after a failure, the replay replaces the folder's earlier attempt.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
