@@ -245,7 +245,7 @@ def write_maintenance_report(spark: SparkSession, base: str, out: str) -> None:
 def land_telemetry_into(spark: SparkSession, base: str, table: str, quarantine: str) -> int:
     """Merge the record log into the telemetry table keyed by record
     coordinates and element; bad records go to ``quarantine``."""
-    rows = land_telemetry(spark, base)
-    version = sinks.upsert(spark, rows, table, msg.MESSAGE_KEY)
+    rows = land_telemetry(spark, base).withColumn("arrival_date", F.to_date("arrival_ts"))
+    version = sinks.upsert(spark, rows, table, msg.MESSAGE_KEY, partition_by=["arrival_date"])
     sinks.upsert(spark, quarantine_records(spark, base), quarantine, ["topic", "partition", "offset"])
     return version

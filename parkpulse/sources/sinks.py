@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _write_version(df: DataFrame, path: str, version: int) -> None:
-    # Dynamic overwrite touches only the new version's own partition.
+def _write_version(df: DataFrame, path: str, version: int, partition_by: list[str] = ()) -> None:
+    # Dynamic overwrite touches only the new version's own partitions.
     (df.withColumn("version", F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("version", *partition_by).parquet(path))
 
 
 def write_report(spark: SparkSession, report: DataFrame, path: str) -> int:
     """Per-batch report tables: a new version in which the batches present in
     ``report`` replace their earlier rows (a rerun of a batch replaces that
-    batch) and all other batches are kept."""
-    return upsert(spark, report, path, ["batch_id"])
+    batch) and all other batches are kept; inside a version the table is
+    partitioned by ``batch_id``."""
+    return upsert(spark, report, path, ["batch_id"], partition_by=["batch_id"])
 
 
 def _latest_version(spark: SparkSession, path: str) -> int | None:
@@ -41,7 +42,8 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(path).where(F.col("version") == v).drop("version")
 
 
-def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: list[str]) -> int:
+def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: list[str],
+           partition_by: list[str] = ()) -> int:
     """Merge ``new_rows`` into the versioned table at ``path`` by ``keys``.
 
     The table is partitioned by ``version``; the new version holds the old
@@ -55,7 +57,7 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: list[str])
         old = spark.read.parquet(path).where(F.col("version") == v).drop("version")
         merged = old.join(new_rows.select(*keys), keys, "left_anti").unionByName(new_rows)
     nxt = 0 if v is None else v + 1
-    _write_version(merged, path, nxt)
+    _write_version(merged, path, nxt, partition_by)
     return nxt
 
 
