@@ -290,3 +290,15 @@ def reassemble_result(spark: SparkSession, out: str) -> DataFrame:
     msgs = finals.unionByName(tail.select(*finals.columns))
     return msgs.select("topic", "partition", "first_offset", "last_offset", "line_count",
                        _clean_text(F.col("text")).alias("text"), _one_object(F.col("text")).alias("valid"))
+
+
+# ---------------------------------------------------------- ad hoc queries
+
+def start_query_messages(records: DataFrame, sql: str, out: str, checkpoint: str,
+                         trigger: dict = EVERY_2_SECONDS, table: str = "messages") -> StreamingQuery:
+    """Run ``sql`` against each micro-batch's parsed messages, exposed as the
+    temporary view ``table`` and dropped again, and store each result."""
+    def batch(df: DataFrame, epoch_id: int) -> None:
+        parsed = msg.with_batch(msg.parse_messages(df, dedupe=False))
+        write_epoch(msg.query_messages(parsed, sql, table), _sub(out, "results"), epoch_id)
+    return _start(without_repeats(records), batch, checkpoint, trigger)

@@ -67,3 +67,22 @@ def read_epochs(spark: SparkSession, folder: str, schema: str | None = None) ->
     if schema:
         reader = reader.schema(schema)
     return reader.option("basePath", folder).parquet(folder)
+
+
+def write_kafka(encoded: DataFrame, brokers: str, topic: str) -> None:
+    """Publish ``key``/``value`` rows (see ``encode_messages``) to a Kafka topic."""
+    (encoded.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", brokers)
+     .option("topic", topic).save())
+
+
+def write_json_lines(encoded: DataFrame, path: str) -> None:
+    """Write encoded message values as JSON-lines text, one message per line."""
+    encoded.select("value").write.text(path)
+
+
+def start_preview(stream: DataFrame, rows: int = 20, trigger: dict | None = None):
+    """Print each micro-batch's first ``rows`` rows to the console."""
+    writer = stream.writeStream.format("console").option("numRows", rows).option("truncate", "false")
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

@@ -65,3 +65,16 @@ def test_running_stats_stream_equals_batch(spark, small, tmp_path):
     batch = line_plans.running_stats(spark, small)
     got = {r.metric: (r["count"], round(r.total, 6)) for r in jobs.running_stats_result(spark, out).collect()}
     assert got == {r.metric: (r["count"], round(r.total, 6)) for r in batch.collect()}
+
+
+def test_query_messages_per_batch(spark, small, tmp_path):
+    src = str(tmp_path / "records")
+    _split(small, src, "sensor_records")
+    out = str(tmp_path / "out")
+    sql = "SELECT batch_id, count(*) AS messages FROM messages GROUP BY batch_id"
+    q = jobs.start_query_messages(file_records(spark, src, "sensor_records"), sql, out, str(tmp_path / "ckpt"),
+                                  {"availableNow": True})
+    q.awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "results")).groupBy("batch_id").sum("messages").collect()
+    assert sum(r[1] for r in got) == telemetry.parse_messages(spark, small).count()
+    assert "messages" not in [t.name for t in spark.catalog.listTables()]
