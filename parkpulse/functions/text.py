@@ -51,3 +51,11 @@ def wc_words(text: Column) -> Column:
 
 def newline_count(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+
+
+def body_pieces(body: Column, size: int) -> Column:
+    """Cut a file body into pieces of at most ``size`` characters, each ending
+    just before a separator (comma or white space), so no token is cut; a
+    token longer than ``size`` becomes a piece of its own."""
+    return F.regexp_extract_all(
+        body, F.lit(f"(?U)(?s).{{1,{size}}}(?=[\\s,]|\\z)|[^\\s,]+"), 0)

@@ -8,21 +8,42 @@ each task one partial row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkpulse.functions.text import newline_count, reading_tokens, reading_value, wc_words
+from parkpulse.functions.text import body_pieces, newline_count, reading_tokens, reading_value, wc_words
 
 
-def parse_readings(files: DataFrame, body_col: str = "body") -> DataFrame:
+# Files longer than this many characters are cut into pieces of this size,
+# which are spread over the cluster, so one huge file is not one task.
+PIECE_CHARS = 1 << 20
+
+
+def parse_readings(files: DataFrame, body_col: str = "body", piece_chars: int = PIECE_CHARS) -> DataFrame:
     """One row per token: ``file_id, position, token, reading, valid``.
 
-    A null body explodes to no rows, so no filter is needed (a filter would
-    be pushed below, and re-evaluate, whatever projection made the body).
+    Bodies are cut into pieces at separator boundaries.  A file that fits in
+    half a piece is tokenised where it was read; pieces of larger files are
+    hash-partitioned on (file, piece) so a file holding a third of all
+    readings is tokenised by many tasks, and each piece's first position
+    comes from a small running count of tokens per piece.  A null body gives
+    no rows (no filter is needed, which would otherwise be pushed into, and
+    re-evaluate, whatever projection made the body).
     """
-    toks = files.select(
-        "file_id", F.posexplode(reading_tokens(F.col(body_col))).alias("position", "token"))
-    return toks.select("file_id", F.col("position").cast("bigint").alias("position"), "token",
+    pieces = files.select("file_id", F.posexplode(body_pieces(F.col(body_col), piece_chars)).alias("piece_no", "piece"))
+    large = (F.col("piece_no") > 0) | (F.length("piece") * 2 >= piece_chars)
+    local = pieces.where(~large).select("file_id", "piece_no", F.lit(0).cast("bigint").alias("_first"),
+                                        reading_tokens(F.col("piece")).alias("_toks"))
+    spread = pieces.where(large).repartition("file_id", "piece_no").select(
+        "file_id", "piece_no", reading_tokens(F.col("piece")).alias("_toks"))
+    counts = spread.select("file_id", "piece_no", F.size("_toks").alias("_n"))
+    before = Window.partitionBy("file_id").orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = counts.select("file_id", "piece_no", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("bigint")
+                           .alias("_first"))
+    placed = spread.join(firsts, ["file_id", "piece_no"]).select("file_id", "piece_no", "_first", "_toks")
+    toks = local.unionByName(placed).select(
+        "file_id", "_first", F.posexplode("_toks").alias("_pos", "token"))
+    return toks.select("file_id", (F.col("_first") + F.col("_pos")).cast("bigint").alias("position"), "token",
                        reading_value(F.col("token")).alias("reading")
                        ).withColumn("valid", F.col("reading").isNotNull())
 

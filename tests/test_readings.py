@@ -59,3 +59,15 @@ def test_token_rules(spark):
     assert tt == {1: (11, 6), 2: (0, 0), 3: (None, None)}
     stats = {r.file_id: (r.newlines, r.words, r.bytes) for r in R.text_stats(df).collect()}
     assert stats[1][0] == 1 and stats[1][2] == len(body.encode("utf-8")) and 3 not in stats
+
+
+def test_large_files_cut_into_pieces(spark, odd):
+    # Pieces of 64 characters force every file through the spread path; the
+    # tokens and their positions must not change.
+    base = files._files(spark, odd)
+    whole = sorted(tuple(r) for r in R.parse_readings(base).collect())
+    cut = sorted(tuple(r) for r in R.parse_readings(base, piece_chars=64).collect())
+    assert cut == whole
+    df = spark.createDataFrame([Row(file_id=1, body="1" * 200 + ", 2,3 " + "x" * 70)], "file_id bigint, body string")
+    toks = [(r.position, r.token) for r in R.parse_readings(df, piece_chars=64).orderBy("position").collect()]
+    assert toks == [(0, "1" * 200), (1, "2"), (2, "3"), (3, "x" * 70)]
