@@ -38,14 +38,15 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     """Return a fresh folder under the cluster's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir`` (or the SparkContext's
-    checkpoint folder).  Only when neither is set, as in a local test run,
-    a private temporary folder is created and registered as the checkpoint
-    folder, so that ``DataFrame.checkpoint`` works too.
+    checkpoint folder).  Only a local-mode session with neither set, as in a
+    test run, gets a private temporary folder, which is then registered as
+    the checkpoint folder; on a cluster an unset folder is an error, since a
+    machine-local folder is not visible to other executors.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="parkpulse-")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir() or base
