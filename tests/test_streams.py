@@ -78,3 +78,19 @@ def test_query_messages_per_batch(spark, small, tmp_path):
     got = spark.read.parquet(os.path.join(out, "results")).groupBy("batch_id").sum("messages").collect()
     assert sum(r[1] for r in got) == telemetry.parse_messages(spark, small).count()
     assert "messages" not in [t.name for t in spark.catalog.listTables()]
+
+
+def test_other_streams_equal_batch(spark, small, tmp_path):
+    src = str(tmp_path / "records")
+    _split(small, src, "sensor_records")
+    cases = [
+        (jobs.start_temperature_monitor, jobs.temperature_monitor_result, telemetry.temperature_monitor),
+        (jobs.start_land_telemetry, jobs.land_telemetry_result, telemetry.land_telemetry),
+        (jobs.start_vibration_alerts, jobs.vibration_alerts_result, telemetry.vibration_alert_feed),
+        (jobs.start_contract_violations, jobs.contract_violations_result, telemetry.contract_violations),
+    ]
+    for i, (start, result, batch_job) in enumerate(cases):
+        out, ckpt = str(tmp_path / f"out{i}"), str(tmp_path / f"ckpt{i}")
+        _run_twice(spark, start, src, "sensor_records", out, ckpt)
+        batch = batch_job(spark, small)
+        assert _rows(result(spark, out), batch.columns) == _rows(batch, batch.columns), start.__name__
