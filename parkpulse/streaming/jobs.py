@@ -20,6 +20,7 @@ import os
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -202,10 +203,6 @@ def contract_violations_result(spark: SparkSession, out: str) -> DataFrame:
 
 # --------------------------------------------------------- message framing
 
-# Most lines one unfinished message may hold in state; a longer run is
-# emitted as it stands (it cannot be a valid message) and framing restarts.
-MAX_OPEN_LINES = 10_000
-
 FRAME_OUTPUT = ("topic string, partition int, first_offset bigint, last_offset bigint, line_count bigint, "
                 "text string, last_arrival timestamp, final boolean")
 FRAME_STATE = "last_offset bigint, open_first bigint, open_last bigint, open_lines string, open_arrival timestamp"
@@ -214,43 +211,56 @@ FRAME_STATE = "last_offset bigint, open_first bigint, open_last bigint, open_lin
 def _frame(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Cut one log partition's new lines into messages, carrying the open one.
 
-    Lines at or below the last offset already seen are repeats and skipped.
-    Finished messages are emitted as final rows; the open message is
-    emitted as a non-final row (a partition's last message is final only
-    once the stream ends) and kept in state.
+    Vectorised over the micro-batch's lines: boundary lines (a start ``{``
+    or a bracket) are flagged and a cumulative sum numbers the segments;
+    each segment that begins at a start is one message, and lines before
+    the first boundary continue the message held in state.  Lines at or
+    below the last offset already seen are repeats and skipped.  Finished
+    messages are emitted as final rows; the message still open at the end
+    of the batch is emitted as a non-final row and kept in state (a
+    partition's last message is final only once the stream ends).
     """
     topic, partition = key
-    pdf = pd.concat(list(batches), ignore_index=True)
-    last_seen, first, last, lines, arrival = -1, None, None, [], None
+    last_seen, carried = -1, None
     if state.exists:
-        last_seen, first, last, open_lines, arrival = state.get
-        lines = json.loads(open_lines) if first is not None and first >= 0 else []
-        first = first if first is not None and first >= 0 else None
-    pdf = pdf[pdf["offset"] > last_seen].drop_duplicates("offset").sort_values("offset")
-    out = []
-
-    def close():
-        if first is not None and lines:
-            out.append((topic, partition, first, last, len(lines), "\n".join(lines), arrival, True))
-
-    for off, value, ts in zip(pdf["offset"], pdf["value"], pdf["arrival_ts"]):
-        t = (value or "").strip()
-        if t == "{" or (first is not None and len(lines) >= MAX_OPEN_LINES):
-            close()
-            first, last, lines, arrival = (int(off), int(off), [value], ts) if t == "{" else (None, None, [], None)
-        elif t in ("[", "]"):
-            close()
-            first, last, lines, arrival = None, None, [], None
-        elif first is not None and t != "":
-            lines.append(value)
-            last, arrival = int(off), ts
-        last_seen = int(off)
-    if first is not None:
-        out.append((topic, partition, first, last, len(lines), "\n".join(lines), arrival, False))
-    state.update((last_seen, first if first is not None else -1, last if last is not None else -1,
-                  json.dumps(lines), arrival))
-    yield pd.DataFrame(out, columns=["topic", "partition", "first_offset", "last_offset", "line_count", "text",
-                                     "last_arrival", "final"])
+        last_seen, c_first, c_last, c_lines, c_arrival = state.get
+        if c_first is not None and c_first >= 0:
+            carried = [c_first, c_last, json.loads(c_lines), c_arrival]
+    pdf = pd.concat(list(batches), ignore_index=True)
+    pdf = pdf[pdf["offset"] > last_seen].drop_duplicates("offset").sort_values("offset", ignore_index=True)
+    columns = ["topic", "partition", "first_offset", "last_offset", "line_count", "text", "last_arrival", "final"]
+    if pdf.empty:
+        if carried:
+            first, last, lines, arrival = carried
+            yield pd.DataFrame([[topic, partition, first, last, len(lines), "\n".join(lines), arrival, False]],
+                               columns=columns)
+        return
+    trimmed = pdf["value"].fillna("").str.strip()
+    is_start = (trimmed == "{").to_numpy()
+    boundary = is_start | trimmed.isin(["[", "]"]).to_numpy()
+    seg = boundary.cumsum()
+    # Whether each segment is a message: segment 0 continues the carried
+    # message; segment s > 0 is one when its first (boundary) line is a start.
+    seg_is_message = np.concatenate([[carried is not None], is_start[np.flatnonzero(boundary)]])
+    member = seg_is_message[seg] & (trimmed != "").to_numpy()
+    parts = pdf[member].assign(seg=seg[member]).groupby("seg", sort=True).agg(
+        first=("offset", "first"), last=("offset", "last"), lines=("value", list), arrival=("arrival_ts", "last"))
+    messages = [[int(r.first), int(r.last), r.lines, r.arrival] for r in parts.itertuples()]
+    if carried is not None:
+        if len(parts) and parts.index[0] == 0:
+            head = messages.pop(0)
+            carried = [carried[0], head[1], carried[2] + head[2], head[3]]
+        messages.insert(0, carried)
+    final_seg = seg[-1]
+    still_open = bool(seg_is_message[final_seg])
+    rows = [[topic, partition, m[0], m[1], len(m[2]), "\n".join(m[2]), m[3], True] for m in messages]
+    if still_open:
+        rows[-1][-1] = False
+        first, last, lines, arrival = messages[-1]
+        state.update((int(pdf["offset"].iloc[-1]), first, last, json.dumps(lines), arrival))
+    else:
+        state.update((int(pdf["offset"].iloc[-1]), -1, -1, "[]", None))
+    yield pd.DataFrame(rows, columns=columns)
 
 
 def start_reassemble(lines: DataFrame, out: str, checkpoint: str,

@@ -94,3 +94,47 @@ def test_other_streams_equal_batch(spark, small, tmp_path):
         _run_twice(spark, start, src, "sensor_records", out, ckpt)
         batch = batch_job(spark, small)
         assert _rows(result(spark, out), batch.columns) == _rows(batch, batch.columns), start.__name__
+
+
+def test_framing_across_micro_batches(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    import pyarrow as pa
+
+    from parkpulse.operators.fragments import reassemble
+    # Made-up producer lines, delivered as four micro-batches (one file each):
+    # the second batch starts exactly at a start line, the third holds only
+    # repeated lines, and the stream ends inside a message.
+    t0 = datetime(2026, 5, 4, 9, 0, 0)
+    batches = [[(0, "["), (1, "{"), (2, '  "a": 1')],
+               [(3, "{"), (4, '  "b": 2'), (5, "},"), (6, ""), (7, "{"), (8, '  "c": 3')],
+               [(7, "{"), (8, '  "c": 3')],
+               [(9, "}"), (10, "]"), (11, "0"), (12, "["), (13, "{"), (14, '  "d": 4')]]
+    src = tmp_path / "lines"
+    src.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def land(i, rows):
+        table = pa.table({"topic": ["t"] * len(rows), "partition": pa.array([0] * len(rows), pa.int32()),
+                          "offset": [o for o, _ in rows], "value": [v for _, v in rows],
+                          "arrival_ts": [t0 + timedelta(seconds=o) for o, _ in rows]})
+        pq.write_table(table, str(src / f"part-{i}.parquet"))
+        os.utime(src / f"part-{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+
+    def run():
+        q = jobs.start_reassemble(file_records(spark, str(src), "ride_fragments", files_per_trigger=1), out, ckpt,
+                                  {"availableNow": True})
+        q.awaitTermination()
+
+    # Two batches, a stop with a message open, then the rest after a restart.
+    for i in (0, 1):
+        land(i, batches[i])
+    run()
+    for i in (2, 3):
+        land(i, batches[i])
+    run()
+    got = jobs.reassemble_result(spark, out)
+    all_lines = spark.read.parquet(str(src)).select("topic", "partition", "offset", "value", "arrival_ts").distinct()
+    expected = reassemble(all_lines).drop("last_arrival")
+    assert _rows(got, expected.columns) == _rows(expected, expected.columns)
+    assert got.count() == 4
