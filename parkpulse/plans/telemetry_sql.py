@@ -195,3 +195,30 @@ FROM (
       temperature, humidity)))
 GROUP BY metric
 """)
+
+SENSOR_MEANS_BY_LOCATION_SQL = _with("""
+SELECT block_location, metric, count(x) AS n, avg(x) AS mean
+FROM (
+  SELECT block_location, metric, x FROM (
+    SELECT block_location, CAST(passenger_count AS DOUBLE) AS passengerCount, total_train_mass AS totalTrainMass,
+           CAST(safety_harness AS DOUBLE) AS safetyHarness, ambient_temp AS ambientTemp,
+           ambient_humidity AS ambientHumidity, speed, acceleration, vibration1, vibration2,
+           CAST(chain_dog AS DOUBLE) AS chainDog, CAST(brake_engaged AS DOUBLE) AS brakeEngaged,
+           CAST(moisture AS DOUBLE) AS moisture, temperature, humidity
+    FROM rides)
+  UNPIVOT (x FOR metric IN (passengerCount, totalTrainMass, safetyHarness, ambientTemp, ambientHumidity, speed,
+      acceleration, vibration1, vibration2, chainDog, brakeEngaged, moisture, temperature, humidity)))
+GROUP BY block_location, metric
+""")
+
+# Event time text read as UTC: date 'T' time, optional 1-6 fraction digits,
+# optional 'Z' or '+00:00'; anything else (or an impossible date) is null.
+EVENT_TIME_PARSE_SQL = _with(r"""
+SELECT topic, "partition", "offset", element, event_time, event_ts,
+       epoch_us(arrival_ts) / 1e6 - epoch_us(event_ts) / 1e6 AS lag_seconds
+FROM (
+  SELECT *, CASE WHEN regexp_full_match(event_time,
+                   '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)?')
+            THEN TRY_CAST(regexp_extract(event_time, '^[^Z+]*') AS TIMESTAMP) END AS event_ts
+  FROM messages)
+""")

@@ -196,3 +196,78 @@ def test_contract_violations_count(spark, odd, msgs):
             exp["brake"] += 1
     for rule in ["block", "mass", "lift", "brake"]:
         assert by_rule[rule] == exp[rule], rule
+
+
+def _raw_messages(base):
+    """Raw JSON messages per unique record, as plain Python objects."""
+    import json
+    out = []
+    for r in brute.unique_records(base):
+        why, docs = brute.reason(r["value"])
+        if why is None:
+            for i, d in docs:
+                out.append((r, i, d))
+    return out
+
+
+def test_payload_shapes(spark, odd):
+    exp = defaultdict(list)
+    for r, _, d in _raw_messages(odd):
+        payload = d.get("payload") if isinstance(d.get("payload"), dict) else {}
+        fmt = payload.get("format") if isinstance(payload.get("format"), str) else None
+        data = payload.get("data")
+        fields = tuple(sorted(data.keys(), key=lambda k: k.encode())) if isinstance(data, dict) else ()
+        exp[(r["topic"], fmt, fields)].append(r["arrival_ts"])
+    got = {(r.topic, r.format, tuple(r.fields)): r for r in telemetry.payload_shapes(spark, odd).collect()}
+    assert set(got) == set(exp)
+    for k, ts in exp.items():
+        assert got[k].messages == len(ts)
+
+
+def test_block_name_audit(spark, odd, msgs):
+    canon = LAP + ["section7", "section8"]
+    lookup = {c.lower(): c for c in canon}
+    counts = defaultdict(int)
+    for m in rides(msgs):
+        b = m["block_location"]
+        if b is not None and b not in canon:
+            counts[b] += 1
+    got = {r.block_location: (r.messages, r.suggested) for r in telemetry.block_name_audit(spark, odd).collect()}
+    exp = {b: (n, lookup.get(re.sub(r"[\s_]+", "", b).lower())) for b, n in counts.items()}
+    assert got == exp
+
+
+def test_discover_schema_paths(spark, odd):
+    def kind(v):
+        if v is None:
+            return "null"
+        if isinstance(v, bool):
+            return "boolean"
+        if isinstance(v, int):
+            return "integer"
+        if isinstance(v, float):
+            return "number"
+        if isinstance(v, str):
+            return "string"
+        if isinstance(v, list):
+            return "array"
+        return "object"
+
+    def leaves(d, prefix=""):
+        for k, v in d.items():
+            path = f"{prefix}{k}"
+            if isinstance(v, dict):
+                yield from leaves(v, path + ".")
+            else:
+                yield path, kind(v)
+
+    exp = defaultdict(lambda: [set(), set()])
+    for r, i, d in _raw_messages(odd):
+        payload = d.get("payload") if isinstance(d.get("payload"), dict) else {}
+        fmt = payload.get("format") if isinstance(payload.get("format"), str) else None
+        for path, k in leaves(d):
+            e = exp[(r["topic"], fmt, path)]
+            e[0].add((r["partition"], r["offset"], i))
+            e[1].add(k)
+    got = {(r.topic, r.format, r.path): (r.messages, r.kinds) for r in telemetry.discover_schema(spark, odd).collect()}
+    assert got == {k: (len(v[0]), sorted(v[1])) for k, v in exp.items()}
