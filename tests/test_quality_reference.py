@@ -271,3 +271,82 @@ def test_discover_schema_paths(spark, odd):
             e[1].add(k)
     got = {(r.topic, r.format, r.path): (r.messages, r.kinds) for r in telemetry.discover_schema(spark, odd).collect()}
     assert got == {k: (len(v[0]), sorted(v[1])) for k, v in exp.items()}
+
+
+def test_approx_distinct_exact_on_small_groups(spark, odd, msgs):
+    exp = defaultdict(set)
+    counts = defaultdict(int)
+    for m in rides(msgs):
+        k = (m["destination"], m["event_ts"].date() if m["event_ts"] else None)
+        counts[k] += 1
+        if m["guid"] is not None:
+            exp[k].add(m["guid"])
+    got = {(r.destination, r.event_day): (r.messages, r.distinct_guids_est)
+           for r in telemetry.approx_distinct_guids(spark, odd).collect()}
+    assert got == {k: (n, float(len(exp[k]))) for k, n in counts.items()}
+
+
+def test_lag_quantile_ranks(spark, odd, msgs):
+    lags = defaultdict(list)
+    for m in msgs:
+        if m["event_ts"] is not None:
+            lags[m["event_ts"].date()].append(seconds(m["arrival_ts"], m["event_ts"]))
+    got = {r.event_day: r for r in telemetry.lag_quantiles(spark, odd).collect()}
+    assert set(got) == set(lags)
+    for day, vals in lags.items():
+        vals.sort()
+        n, r = len(vals), got[day]
+        assert r.n == n and close(r.max_lag, vals[-1])
+        for q, v in [(0.5, r.p50), (0.99, r.p99), (0.999, r.p999)]:
+            ranks = [i + 1 for i, x in enumerate(vals) if close(x, v)]
+            assert ranks and min(abs(i - q * n) for i in ranks) <= 0.001 * n + 1
+
+
+def test_running_stats_by_batch_end_state(spark, odd):
+    from parkpulse.plans import lines
+    per_batch = lines.running_stats_by_batch(spark, odd)
+    last = per_batch.agg({"batch_id": "max"}).first()[0]
+    final = {r.metric: (r["count"], r.total) for r in per_batch.where(f"batch_id = {last}").collect()}
+    totals = {r.metric: (r["count"], r.total) for r in lines.running_stats(spark, odd).collect()}
+    for metric, (n, total) in final.items():
+        assert (n, total) == totals.get(metric, (0, 0.0)) or (n == totals[metric][0] and close(total, totals[metric][1]))
+    first, last_ = per_batch.agg({"batch_id": "min"}).first()[0], last
+    assert per_batch.count() == (last_ - first + 1) * 10
+
+
+def test_formatted_report(spark, odd):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    def fmt(x, d):
+        if x is None:
+            return None
+        q = Decimal(x).quantize(Decimal(1).scaleb(-d), rounding=ROUND_HALF_EVEN)
+        return f"{q:,.{d}f}"
+
+    speeds = {r.block_location: r.avg_speed for r in telemetry.speed_by_location(spark, odd).collect()}
+    harness = {r.block_location: r.harness_rate for r in telemetry.harness_by_location(spark, odd).collect()}
+    for r in telemetry.formatted_report(spark, odd).collect():
+        assert r.avg_speed == fmt(speeds[r.block_location], 4)
+        assert r.harness == fmt(harness[r.block_location], 2)
+
+
+def test_fragment_report(spark, odd):
+    import json as _json
+
+    from parkpulse.plans import lines
+    groups = defaultdict(list)
+    for m in brute.reassemble(odd):
+        if not m["valid"]:
+            continue
+        f = brute.flatten(_json.loads(m["text"]))
+        if f["format"] != brute.RIDE_FORMAT:
+            continue
+        ts = m["last_arrival"]
+        groups[(calendar.timegm(ts.utctimetuple()) // 2, f["block_location"])].append(f)
+    got = {(r.batch_id, r.block_location): r for r in lines.maintenance_report_fragments(spark, odd).collect()}
+    assert set(got) == set(groups)
+    for k, fs in groups.items():
+        speeds = [f["speed"] for f in fs if f["speed"] is not None]
+        r = got[k]
+        assert r.messages == len(fs)
+        assert close(r.avg_speed, sum(speeds) / len(speeds) if speeds else None)
