@@ -107,6 +107,22 @@ def start_running_stats(lines: DataFrame, out: str, checkpoint: str,
     return _start(totals, batch, checkpoint, trigger, mode="complete")
 
 
+def start_totals_publisher(spark: SparkSession, out: str, checkpoint: str,
+                           trigger: dict = EVERY_2_SECONDS) -> StreamingQuery:
+    """Republish the current running totals on every 2-second tick.
+
+    Spark runs no micro-batch of the aggregate while its source is idle, so
+    a second query on the built-in ``rate`` source ticks every trigger and
+    copies the latest snapshot, stamped with the tick, to ``out/published``.
+    """
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+
+    def batch(df: DataFrame, epoch_id: int) -> None:
+        current = running_stats_result(spark, out).withColumn("published_at", F.current_timestamp())
+        write_epoch(current, _sub(out, "published"), epoch_id)
+    return _start(ticks, batch, checkpoint, trigger)
+
+
 def running_stats_result(spark: SparkSession, out: str) -> DataFrame:
     snaps = read_epochs(spark, _sub(out, "current"))
     last = snaps.agg(F.max("epoch").alias("_e"))

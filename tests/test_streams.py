@@ -138,3 +138,25 @@ def test_framing_across_micro_batches(spark, tmp_path):
     expected = reassemble(all_lines).drop("last_arrival")
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
     assert got.count() == 4
+
+
+def test_totals_published_while_idle(spark, small, tmp_path):
+    import time
+    src = str(tmp_path / "lines")
+    _split(small, src, "ride_fragments")
+    out = str(tmp_path / "out")
+    q = jobs.start_running_stats(file_records(spark, src, "ride_fragments"), out, str(tmp_path / "ckpt"),
+                                 {"availableNow": True})
+    q.awaitTermination()
+    pub = jobs.start_totals_publisher(spark, out, str(tmp_path / "ckpt-pub"), {"processingTime": "1 second"})
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and len(pub.recentProgress) < 3:
+            time.sleep(1)
+    finally:
+        pub.stop()
+    published = spark.read.parquet(os.path.join(out, "published"))
+    assert published.select("epoch").distinct().count() >= 2
+    latest = published.where(f"epoch = {published.agg({'epoch': 'max'}).first()[0]}")
+    assert {r.metric: r["count"] for r in latest.collect()} == \
+        {r.metric: r["count"] for r in line_plans.running_stats(spark, small).collect()}
