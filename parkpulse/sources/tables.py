@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Declared schemas of the record-log and file tables, as Spark DDL.
 SENSOR_RECORDS_DDL = (
@@ -80,3 +81,16 @@ def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= slots:
         return df
     return df.repartition(slots, *keys) if keys else df.repartition(slots)
+
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Whole text files under ``path`` as ``(doc_id, text)`` rows, the file's
+    path standing in for the document id; feed them to the text operators."""
+    return (spark.read.text(path, wholetext=True)
+            .select(F.input_file_name().alias("doc_id"), F.col("value").alias("text")))
+
+
+def read_reading_files(spark: SparkSession, path: str) -> DataFrame:
+    """Whole reading files under ``path`` as ``(file_id, body)`` rows."""
+    return (spark.read.text(path, wholetext=True)
+            .select(F.input_file_name().alias("file_id"), F.col("value").alias("body")))

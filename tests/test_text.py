@@ -56,3 +56,15 @@ def test_line_rules(spark):
     counts = {r.word: r.n for r in T.word_count(lines).collect()}
     assert counts[""] == 4 and counts["sparkle x"] == 1
     assert T.first_row(lines).first().doc_id == 0
+
+
+def test_text_files_from_disk(spark, tmp_path):
+    from parkpulse.operators import readings as R
+    from parkpulse.sources.tables import read_reading_files, read_text_files
+    # Made-up files on disk.
+    (tmp_path / "a.txt").write_text("one two\nthree\n")
+    (tmp_path / "r.txt").write_text("80  81  x  ")
+    docs = read_text_files(spark, str(tmp_path / "a.txt"))
+    assert T.line_count(T.text_lines(docs)).first().lines == 2
+    toks = R.parse_readings(read_reading_files(spark, str(tmp_path / "r.txt"))).collect()
+    assert [t.reading for t in sorted(toks, key=lambda t: t.position)] == [80, 81, None]
