@@ -328,3 +328,35 @@ def start_query_messages(records: DataFrame, sql: str, out: str, checkpoint: str
         parsed = msg.with_batch(msg.parse_messages(df, dedupe=False))
         write_epoch(msg.query_messages(parsed, sql, table), _sub(out, "results"), epoch_id)
     return _start(without_repeats(records), batch, checkpoint, trigger)
+
+
+# ------------------------------------------------------ event-time windows
+
+def start_windowed_block_means(records: DataFrame, out: str, checkpoint: str,
+                               trigger: dict = EVERY_2_SECONDS, lateness: str = "10 minutes") -> StreamingQuery:
+    """Mean speed and harness rate per block in one-minute event-time windows.
+
+    The watermark trails the largest event time of earlier micro-batches by
+    ``lateness``; older messages are dropped, and a window is appended once
+    the watermark passes its end, its state then released.
+    """
+    # One watermark, on event time, serves both the removal of repeated
+    # records (copies share their event time) and the window state.
+    rides = msg.event_times(msg.parse_rides(records, dedupe=False,
+                                            columns=["arrival_ts", "event_time", "block_location", "speed",
+                                                     "safety_harness"]))
+    once = (rides.where(F.col("event_ts").isNotNull()).withWatermark("event_ts", lateness)
+            .dropDuplicates([*msg.MESSAGE_KEY, "event_ts"]))
+    means = (once.groupBy(F.window("event_ts", "1 minute"), "block_location")
+             .agg(F.count(F.lit(1)).alias("messages"), F.avg("speed").alias("avg_speed"),
+                  F.avg("safety_harness").alias("harness_rate"))
+             .select(F.col("window.start").alias("window_start"), "block_location", "messages", "avg_speed",
+                     "harness_rate"))
+
+    def batch(df: DataFrame, epoch_id: int) -> None:
+        write_epoch(df, _sub(out, "windows"), epoch_id)
+    return _start(means, batch, checkpoint, trigger, mode="append")
+
+
+def windowed_block_means_result(spark: SparkSession, out: str) -> DataFrame:
+    return read_epochs(spark, _sub(out, "windows")).drop("epoch")

@@ -160,3 +160,17 @@ def test_totals_published_while_idle(spark, small, tmp_path):
     latest = published.where(f"epoch = {published.agg({'epoch': 'max'}).first()[0]}")
     assert {r.metric: r["count"] for r in latest.collect()} == \
         {r.metric: r["count"] for r in line_plans.running_stats(spark, small).collect()}
+
+
+def test_windowed_means_stream(spark, small, tmp_path):
+    src = str(tmp_path / "records")
+    _split(small, src, "sensor_records")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _run_twice(spark, jobs.start_windowed_block_means, src, "sensor_records", out, ckpt)
+    got = jobs.windowed_block_means_result(spark, out)
+    batch = {(r.window_start, r.block_location): r.messages for r in telemetry.windowed_block_means(spark, small).collect()}
+    rows = got.collect()
+    assert rows
+    # Closed windows never hold more messages than the batch form keeps.
+    for r in rows:
+        assert r.messages <= batch.get((r.window_start, r.block_location), r.messages)
