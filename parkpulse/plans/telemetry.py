@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkpulse.functions.messages import DATA_FIELDS, NUMERIC_FIELDS, THERMO_FORMAT
+from parkpulse.functions.messages import DATA_FIELDS, NUMERIC_FIELDS, RIDE_FORMAT, THERMO_FORMAT
 from parkpulse.operators import eventtime, quality, report, sketches
 from parkpulse.operators import messages as msg
 from parkpulse.operators import temperature as temp
@@ -249,3 +249,18 @@ def land_telemetry_into(spark: SparkSession, base: str, table: str, quarantine:
     version = sinks.upsert(spark, rows, table, msg.MESSAGE_KEY, partition_by=["arrival_date"])
     sinks.upsert(spark, quarantine_records(spark, base), quarantine, ["topic", "partition", "offset"])
     return version
+
+
+def landed_rides(spark: SparkSession, table: str) -> DataFrame:
+    """Ride messages of the newest landed telemetry version, with their batch.
+
+    The landed table holds one row per record element already, so no JSON is
+    parsed and no de-duplication shuffle is needed.
+    """
+    landed = sinks.read_latest(spark, table)
+    return msg.with_batch(landed.where(F.col("format") == RIDE_FORMAT))
+
+
+def maintenance_report_from_landed(spark: SparkSession, table: str) -> DataFrame:
+    """The per-batch block report computed from the landed telemetry table."""
+    return report.maintenance_report(landed_rides(spark, table))
