@@ -264,3 +264,8 @@ def landed_rides(spark: SparkSession, table: str) -> DataFrame:
 def maintenance_report_from_landed(spark: SparkSession, table: str) -> DataFrame:
     """The per-batch block report computed from the landed telemetry table."""
     return report.maintenance_report(landed_rides(spark, table))
+
+
+def ride_downtime(spark: SparkSession, base: str) -> DataFrame:
+    """Telemetry outages per ride and day: gaps over five minutes."""
+    return quality.ride_downtime(dated_rides(spark, base, ["guid", "destination"]))

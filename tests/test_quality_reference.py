@@ -350,3 +350,27 @@ def test_fragment_report(spark, odd):
         r = got[k]
         assert r.messages == len(fs)
         assert close(r.avg_speed, sum(speeds) / len(speeds) if speeds else None)
+
+
+def test_ride_downtime(spark, odd, msgs):
+    seen, per_ride = set(), defaultdict(list)
+    ordered = sorted((m for m in rides(msgs) if m["destination"] is not None and m["event_ts"] is not None),
+                     key=lambda m: (m["event_ts"], m["topic"], m["partition"], m["offset"], m["element"]))
+    for m in ordered:
+        if (m["guid"], m["event_time"]) not in seen:
+            seen.add((m["guid"], m["event_time"]))
+            per_ride[m["destination"]].append(m)
+    exp = defaultdict(lambda: [0, 0, None])
+    for dest, ms in per_ride.items():
+        for i, m in enumerate(ms):
+            e = exp[(dest, m["event_ts"].date())]
+            e[0] += 1
+            if i:
+                gap = seconds(m["event_ts"], ms[i - 1]["event_ts"])
+                e[1] += gap > 300
+                e[2] = gap if e[2] is None else max(e[2], gap)
+    got = {(r.destination, r.event_day): r for r in telemetry.ride_downtime(spark, odd).collect()}
+    assert set(got) == set(exp)
+    for k, (n, over, longest) in exp.items():
+        r = got[k]
+        assert (r.messages, r.gaps_over_limit) == (n, over) and close(r.longest_gap_seconds, longest)
