@@ -6,8 +6,9 @@ the lowest values and keeps them in text order; texts whose picks agree meet
 in a bucket.  Since the order counts, this finds texts that are a few edits
 apart and passes by those that only share words.
 
-In a bucket every text is compared with a leader, and with further leaders as
-long as some text resembles none: never all pairs, however large the bucket.
+In its buckets every text is first compared with one leader at a time.  Texts
+that resemble none of these then lead in turn and meet all others of their
+bucket, so large groups never expand into all pairs.
 A pair is linked when an alignment of the two texts, within a band around the
 diagonal, matches at least ``SIMILARITY`` of their passages.  Linked texts
 form a group.
@@ -31,8 +32,9 @@ from parkpulse.llm.common import pin, with_small_side
 
 PASSAGE = 5  # words
 SIMILARITY = 0.8
-SKETCHES = 32  # hash functions
-PICKS = 5  # passages that each of them keeps
+SKETCHES = 64  # hash functions
+PICKS = 8  # passages that each of them keeps
+SINGLE_TURNS = 3  # turns in which a text meets one leader only
 MOST_LEADERS = 16  # new leaders of a bucket in one turn
 # Odd multipliers that spread 64-bit values.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -156,24 +158,30 @@ def links(texts: DataFrame) -> DataFrame:
     keys = pin(sketched.select("node", F.explode("keys").alias("key")))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     members = pin(keys.join(shared, "key"))
-    waiting, found, turn = members, None, 0
-    while True:
-        # Texts that resemble no leader yet name the next ones: one at first, then more for each bucket.
-        leads = [F.min_by("node", F.xxhash64("node", F.lit(turn * MOST_LEADERS + i)))
-                 for i in range(min(MOST_LEADERS, 1 << turn))]
-        leaders = pin(waiting.groupBy("key").agg(F.array_distinct(F.array(*leads)).alias("leaders"))
-                      .select("key", F.explode("leaders").alias("leader")))
-        pairs = members.join(leaders, "key").where("node != leader").select("node", "leader").distinct()
-        if found is not None:
-            pairs = pairs.join(found, ["node", "leader"], "left_anti")
+    found = texts.sparkSession.createDataFrame([], "node binary, leader binary, alike boolean")
+    waiting, turn = members, 0
+    while not waiting.isEmpty():
+        single = turn < SINGLE_TURNS
+        # A bucket's leaders: at first the same few texts in many buckets, later those that resemble nothing yet.
+        number = 1 if single else min(MOST_LEADERS, 1 << (turn - SINGLE_TURNS))
+        leads = [F.min_by("node", F.xxhash64("node", F.lit(turn * MOST_LEADERS + i))) for i in range(number)]
+        leaders = pin((members if single else waiting).groupBy("key").agg(F.array_distinct(F.array(*leads)).alias("l"))
+                      .select("key", F.explode("l").alias("leader")))
+        pairs = (waiting if single else members).join(leaders, "key").where("node != leader")
+        if single:
+            rank = F.xxhash64("leader", F.lit(turn * MOST_LEADERS))
+            pairs = pairs.groupBy("node").agg(F.min_by("leader", rank).alias("leader"))
+        pairs = pairs.select("node", "leader").distinct().join(found, ["node", "leader"], "left_anti")
         compared = pin(compare(pin(pairs), texts))
-        found = compared if found is None else pin(found.union(compared))
-        met = waiting.join(leaders, "key").join(found, ["node", "leader"], "left")
-        settled = met.where("alike or node = leader").select("key", "node").distinct()
-        waiting = pin(waiting.join(settled, ["key", "node"], "left_anti"))
+        found = pin(found.union(compared))
+        alike = compared.where("alike")
+        linked = alike.select("node").union(alike.select("leader")).distinct()
+        waiting = waiting.join(linked, "node", "left_anti")
+        if not single:
+            waiting = waiting.join(leaders.withColumnRenamed("leader", "node"), ["key", "node"], "left_anti")
+        waiting = pin(waiting.select("key", "node"))
         turn += 1
-        if waiting.isEmpty():
-            return found.where("alike").select("node", "leader")
+    return found.where("alike").select("node", "leader")
 
 
 def groups(pairs: DataFrame) -> DataFrame:
