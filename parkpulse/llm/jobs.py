@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkpulse.llm import (encoding, language, licenses, main_text, mixing, near_duplicates, quality, sharding,
-                           token_counts)
+from parkpulse.llm import (encoding, language, licenses, main_text, mixing, near_duplicates, quality, search,
+                           sharding, token_counts)
 from parkpulse.llm.common import read_pages
 from parkpulse.sources.tables import documents
 
@@ -39,6 +39,13 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     return main_text.extract_pages(pages, main_text.fit(pages))
 
 
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that answer best to the whole text of every fiftieth document."""
+    docs = documents(spark, base)
+    queries = docs.where(F.col("doc_id") % 50 == 0).select(F.col("doc_id").alias("query_id"), F.col("text").alias("query"))
+    return search.search(docs, queries)
+
+
 def document_shards(spark: SparkSession, base: str) -> DataFrame:
     """Shard and slot of every document."""
     return sharding.shard_documents(documents(spark, base))
