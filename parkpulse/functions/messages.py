@@ -43,9 +43,10 @@ CURRENT_RIDE_FIELDS = [
 # Numeric payload fields, as reported by the describe and mean operators.
 NUMERIC_FIELDS = [(k, c) for k, c, t in DATA_FIELDS if t != "string"]
 
+# Text fields are read as VARIANT, so that a number in their place can be told from a text.
 MESSAGE_DDL = (
-    "guid STRING, destination STRING, eventTime STRING, payload STRUCT<format: STRING, data: STRUCT<"
-    + ", ".join(f"{k}: {t.upper()}" for k, _, t in DATA_FIELDS)
+    "guid VARIANT, destination VARIANT, eventTime VARIANT, payload STRUCT<format: VARIANT, data: STRUCT<"
+    + ", ".join(f"{k}: {'VARIANT' if t == 'string' else t.upper()}" for k, _, t in DATA_FIELDS)
     + ">>"
 )
 
@@ -55,16 +56,26 @@ MESSAGE_COLUMNS = ENVELOPE_COLUMNS + [c for _, c, _ in DATA_FIELDS]
 JSON_SPACE = "[ \\t\\r\\n]"
 # Strict JSON: Spark's reader would otherwise take single-quoted strings.
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
+END_MARK = "~end~"
 
 
 def documents(value: Column) -> Column:
     """The top-level JSON documents of a text, or null when it is not JSON.
 
-    Wrapping the text in brackets and reading it as an array makes the
-    parser reject anything after the first document (two glued documents,
-    trailing text), which a plain ``from_json`` silently ignores.
+    Wrapping the text in brackets, with a mark as the last element, and
+    reading it as an array makes the parser reject anything after the first
+    document (two glued documents, trailing text, a closing bracket of its
+    own), which a plain ``from_json`` silently ignores.
     """
-    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", JSON_OPTIONS)
+    found = F.from_json(F.concat(F.lit("["), value, F.lit(f',"{END_MARK}"]')), "array<string>", JSON_OPTIONS)
+    return F.when((F.size(found) > 1) & (F.element_at(found, -1) == END_MARK), F.slice(found, 1, F.size(found) - 1))
+
+
+def _elements(array: Column) -> Column:
+    """The elements of a JSON array that are objects, as texts; null in the place of any other."""
+    kinds = F.from_json(array, "array<variant>", JSON_OPTIONS)
+    return F.zip_with(F.from_json(array, "array<string>", JSON_OPTIONS), kinds, lambda text, value: F.when(
+        text.startswith("{") & F.coalesce(F.schema_of_variant(value) != "STRING", F.lit(True)), text))
 
 
 def first_char(value: Column) -> Column:
@@ -80,8 +91,7 @@ def record_reason(value: Column, docs: Column, head: Column) -> Column:
     'empty', 'not_json' (not exactly one JSON document) or 'not_object'
     (valid JSON that is neither an object nor an array holding an object).
     """
-    items = F.from_json(docs[0], "array<string>", JSON_OPTIONS)
-    has_object = F.exists(items, lambda x: x.startswith("{"))
+    has_object = F.exists(_elements(docs[0]), lambda x: x.isNotNull())
     return (
         F.when(value.isNull(), F.lit("null"))
         .when(value.rlike("(?U)^\\s*$"), F.lit("empty"))
@@ -102,27 +112,31 @@ def message_items(docs: Column, head: Column) -> Column:
     single = (F.size(docs) == 1)
     return (
         F.when(single & (head == "{"), F.array(docs[0]))
-        .when(single & (head == "["), F.from_json(docs[0], "array<string>", JSON_OPTIONS))
+        .when(single & (head == "["), _elements(docs[0]))
     )
 
 
+def _text(c: Column) -> Column:
+    return F.when(F.schema_of_variant(c) == "STRING", F.variant_get(c, "$", "string"))
+
+
 def _clean(c: Column, kind: str) -> Column:
     if kind == "double":
-        return F.nanvl(c, F.lit(None).cast("double"))
-    return c
+        return F.when(F.abs(c) < float("inf"), c)  # neither NaN, which is greater, nor infinite
+    return _text(c) if kind == "string" else c
 
 
 def flatten_message(msg: Column) -> list[Column]:
     """Envelope and every payload field of a parsed message as columns.
 
-    NaN readings become null, as do JSON nulls, missing keys and values of
+    Readings that are no finite number become null, as do JSON nulls, missing keys and values of
     the wrong JSON type (the parser returns null for those fields).
     """
     cols = [
-        msg["guid"].alias("guid"),
-        msg["destination"].alias("destination"),
-        msg["eventTime"].alias("event_time"),
-        msg["payload"]["format"].alias("format"),
+        _text(msg["guid"]).alias("guid"),
+        _text(msg["destination"]).alias("destination"),
+        _text(msg["eventTime"]).alias("event_time"),
+        _text(msg["payload"]["format"]).alias("format"),
     ]
     data = msg["payload"]["data"]
     for key, name, kind in DATA_FIELDS:

@@ -10,7 +10,7 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 # Event time text accepted as UTC: date 'T' time, optional 1-6 fraction
 # digits, optional 'Z' or '+00:00'.
-EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|\+00:00)?$"
+EVENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|\+00:00)?\z"
 
 
 def _floor_div(micros: Column, step: int) -> Column:

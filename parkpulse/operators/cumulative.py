@@ -9,10 +9,15 @@ and the running figure inside a chunk comes from a window partitioned by
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHUNK = 1 << 14
+SAMPLE_PER_RANGE = 50
+MOST_SAMPLED = 100_000
 
 _COMBINE = {
     "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
@@ -20,6 +25,13 @@ _COMBINE = {
 }
 
 
+def _beside(rows: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
+    """Join ``carry`` on ``keys``, where null equals null."""
+    named = carry.withColumnsRenamed({k: f"_k_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
+    return rows.join(named, same, "left").drop(*[f"_k_{k}" for k in keys])
+
+
 def running(df: DataFrame, series: list[str], order: str, columns: dict[str, str],
             chunk: int = CHUNK, tiebreak: list[str] = (), inclusive: bool = True) -> DataFrame:
     """Add ``running_<col>`` for each ``col -> 'sum' | 'max'`` in ``columns``:
@@ -35,7 +47,7 @@ def running(df: DataFrame, series: list[str], order: str, columns: dict[str, str
     before = Window.partitionBy(*series).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select(*series, "_chunk", *[
         _COMBINE[how][0](F.col(f"_c_{c}")).over(before).alias(f"_carry_{c}") for c, how in columns.items()])
-    joined = keyed.join(carry, [*series, "_chunk"], "left")
+    joined = _beside(keyed, carry, [*series, "_chunk"])
     within = (Window.partitionBy(*series, "_chunk").orderBy(order, *tiebreak)
               .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     out = joined
@@ -62,18 +74,35 @@ def rank_within(df: DataFrame, series: list[str], order: list[str], name: str =
     """Add ``name``: the 1-based position of each row within its ``series``
     in ``order`` (which must be total), for any size of series.
 
-    Rows are range-partitioned on ``series + order`` (bounds from a sample),
-    so a series holding a third of all rows is cut into many balanced
-    ranges.  Each range counts its rows per series; a small window over
-    those counts gives every range the number of earlier rows, which is
-    added to the row number inside the range.
+    The order is cut into ranges at bounds taken from a sample, so a series
+    holding a third of all rows becomes many balanced ranges.  A row's range
+    follows from its values alone.  Each range counts its rows per series; a
+    small window over those counts gives every range the number of earlier
+    rows, which is added to the row number inside the range.
     """
     n = ranges or df.sparkSession.sparkContext.defaultParallelism * 4
-    cut = df.repartitionByRange(n, *series, *order).withColumn("_range", F.spark_partition_id())
+    key = F.struct(*series, *order)
+    share = min(1.0, n * SAMPLE_PER_RANGE / max(1, df.count()))
+    sample = sorted_sample(df, [*series, *order], share)
+    bounds = sample[len(sample) // n::max(1, len(sample) // n)]
+    place = F.lit(0)
+    if bounds:
+        kind = df.select(key.alias("k")).schema["k"].dataType
+        edges = df.sparkSession.createDataFrame([(bounds,)], T.StructType([T.StructField("_edges", T.ArrayType(kind))]))
+        df = df.join(F.broadcast(edges))  # one row with fewer than two bounds for each range
+        place = F.size(F.filter("_edges", lambda edge: edge <= key))
+    cut = df.withColumn("_range", place).drop("_edges")
     counts = cut.groupBy(*series, "_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*series).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carry = counts.select(*series, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
     within = Window.partitionBy(*series, "_range").orderBy(*order)
-    ranked = cut.join(carry, [*series, "_range"]).withColumn(
+    ranked = _beside(cut, carry, [*series, "_range"]).withColumn(
         name, (F.col("_carry") + F.row_number().over(within)).cast("bigint"))
     return ranked.drop("_range", "_carry")
+
+
+def sorted_sample(df: DataFrame, columns: list[str], share: float) -> list[tuple]:
+    """A bounded, sorted sample of ``columns``, chosen by a hash of their values."""
+    hashed = F.pmod(F.xxhash64(*columns), F.lit(1 << 30))
+    return [tuple(r) for r in df.where(hashed < int(share * (1 << 30))).select(*columns).orderBy(*columns)
+            .limit(MOST_SAMPLED).collect()]

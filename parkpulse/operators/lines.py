@@ -43,10 +43,11 @@ def extract_line_metrics(lines: DataFrame, keys: list[str] = LINE_KEYS, dedupe:
         "topic", "partition", "offset", "arrival_ts",
         F.arrays_zip(F.regexp_extract_all("value", F.lit(pat), 1).alias("k"),
                      F.regexp_extract_all("value", F.lit(pat), 2).alias("v")).alias("_kv"))
-    pairs = found.select("topic", "partition", "offset", "arrival_ts", F.explode("_kv").alias("_p"))
+    pairs = found.select("topic", "partition", "offset", "arrival_ts", F.posexplode("_kv").alias("_at", "_p"))
     key = F.col("_p.k")
+    # The place in the line keeps equal values of one line apart.
     vals = pairs.select(
-        "topic", "partition", "offset", "arrival_ts",
+        "topic", "partition", "offset", "arrival_ts", "_at",
         F.when(key.rlike("^vibration[12]$"), F.lit("vibration")).otherwise(key).alias("metric"),
         F.col("_p.v").alias("value_text"))
     vals = vals.distinct() if dedupe else vals

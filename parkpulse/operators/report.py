@@ -241,16 +241,22 @@ def finish_block_report(partials: DataFrame, by: list[str]) -> DataFrame:
 
 
 def mass_partials(rides: DataFrame, by: list[str] = ["batch_id"]) -> DataFrame:
-    """Mergeable count, sum, sum of squares, min and max of train mass."""
+    """Mergeable count, mean, sum of squared deviations, min and max of train mass."""
     m = F.col("total_train_mass")
-    return rides.groupBy(*by).agg(F.count(m).alias("n"), F.sum(m).alias("s"), F.sum(m * m).alias("ss"),
-                                  F.min(m).alias("min"), F.max(m).alias("max"))
+    return rides.groupBy(*by).agg(F.count(m).alias("n"), F.avg(m).alias("mean"),
+                                  (F.var_pop(m) * F.count(m)).alias("m2"), F.min(m).alias("min"), F.max(m).alias("max"))
 
 
 def finish_mass_stats(partials: DataFrame, by: list[str] = ["batch_id"]) -> DataFrame:
-    merged = partials.groupBy(*by).agg(F.sum("n").cast("bigint").alias("n"), F.sum("s").alias("s"),
-                                       F.sum("ss").alias("ss"), F.min("min").alias("min"), F.max("max").alias("max"))
-    n, s, ss = F.col("n"), F.col("s"), F.col("ss")
-    var = (ss - s * s / n) / (n - 1)
-    return merged.select(*by, "n", F.when(n > 0, s / n).alias("mean"),
+    """Merge partials.  Means are taken relative to one of them, so that no
+    large squares are subtracted and equal masses deviate by exactly 0."""
+    base = F.min("mean").over(Window.partitionBy(*by))
+    shift = F.col("mean") - F.col("_base")
+    merged = partials.withColumn("_base", base).groupBy(*by).agg(
+        F.sum("n").cast("bigint").alias("n"), F.first("_base").alias("_base"), F.sum("m2").alias("m2"),
+        F.sum(F.col("n") * shift).alias("s"), F.sum(F.col("n") * shift * shift).alias("ss"),
+        F.min("min").alias("min"), F.max("max").alias("max"))
+    n, s = F.col("n"), F.col("s")
+    var = (F.col("m2") + F.col("ss") - s * s / n) / (n - 1)
+    return merged.select(*by, "n", F.when(n > 0, F.col("_base") + s / n).alias("mean"),
                          F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"), "min", "max")

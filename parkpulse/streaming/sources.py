@@ -16,15 +16,17 @@ from pyspark.sql import functions as F
 
 from parkpulse.sources.tables import DDL
 
-# How far arrival times may go back before repeated records are no longer
-# recognised; bounds the de-duplication state.
-DEDUPE_DELAY = "10 minutes"
+# How long after it was read a record's repeats are recognised; bounds the de-duplication state.
+DEDUPE_DELAY = "1 hour"
 
 
-def kafka_records(spark: SparkSession, brokers: str, topics: str, starting: str = "earliest") -> DataFrame:
-    """Records of one or more Kafka topics in the record-log layout."""
+def kafka_records(spark: SparkSession, brokers: str, topics: str, starting: str = "earliest",
+                  offsets_per_trigger: int = 1_000_000) -> DataFrame:
+    """Records of one or more Kafka topics in the record-log layout; a first
+    start reads the topic in batches of ``offsets_per_trigger``."""
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", brokers)
-           .option("subscribe", topics).option("startingOffsets", starting).load())
+           .option("subscribe", topics).option("startingOffsets", starting)
+           .option("maxOffsetsPerTrigger", offsets_per_trigger).load())
     return raw.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
                       F.col("value").cast("string").alias("value"), F.col("timestamp").alias("arrival_ts"))
 
@@ -43,10 +45,14 @@ def file_records(spark: SparkSession, path: str, table: str = "sensor_records",
 
 
 def without_repeats(records: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop records repeated at the same coordinates (whole-row copies, so
-    equal arrival times), keeping state only within the watermark."""
-    return (records.withWatermark("arrival_ts", delay)
-            .dropDuplicates(["topic", "partition", "offset", "arrival_ts"]))
+    """Drop records repeated at the same coordinates.
+
+    The watermark follows the time of reading, not of arrival: a log partition
+    that lags behind the others, however far, loses nothing, and the state
+    holds only what was read within ``delay``.
+    """
+    return (records.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", delay)
+            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]).drop("_read_at"))
 
 
 def write_epoch(df: DataFrame, folder: str, epoch_id: int, partition_by: list[str] | None = None) -> None:

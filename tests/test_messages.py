@@ -87,3 +87,36 @@ def test_encode_round_trip(spark, small):
     assert orig == again
     for r in encoded.limit(50).collect():
         assert "\n" not in r.value and isinstance(json.loads(r.value), dict)
+
+
+# Made-up values: each breaks one rule of the message format.
+STRICT = {
+    '{"guid":"a"}] trailing words': (0, "not_json"),
+    '{"guid":"a"}{"guid":"b"}': (0, "not_json"),
+    '["{not a message}", 5]': (0, "not_object"),
+    '["{no}", {"guid":"b"}]': (1, None),
+    '{"guid": 123, "payload": {"data": {"blockLocation": 7, "speed": "Infinity"}}}': (1, None),
+}
+
+
+def test_strict_parsing(spark):
+    import datetime
+
+    from parkpulse.operators.messages import parse_messages, quarantine_records
+    at = datetime.datetime(2026, 5, 4, 10)
+    records = spark.createDataFrame([("t", 0, i, None, v, at) for i, v in enumerate(STRICT)],
+                                    "topic string, partition int, offset long, key string, value string, arrival_ts timestamp")
+    found = parse_messages(records).collect()
+    reasons = {r["offset"]: r["reason"] for r in quarantine_records(records).collect()}
+    for i, (count, reason) in enumerate(STRICT.values()):
+        assert sum(r["offset"] == i for r in found) == count and reasons.get(i) == reason
+    last = next(r for r in found if r["offset"] == 4)
+    assert (last["guid"], last["block_location"], last["speed"]) == (None, None, None)
+
+
+def test_event_time_ends_with_its_text(spark):
+    from pyspark.sql import functions as F
+
+    from parkpulse.functions.times import parse_event_time
+    df = spark.createDataFrame([("2026-05-04T10:00:00Z",), ("2026-05-04T10:00:00Z\n",)], "t string")
+    assert [r[0] is None for r in df.select(parse_event_time(F.col("t"))).collect()] == [False, True]
