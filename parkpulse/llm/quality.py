@@ -93,7 +93,9 @@ def host_verdicts(judged: DataFrame) -> DataFrame:
 
 
 def kept(m: Column, trusted: Column) -> Column:
-    return ~fails_outright(m) & (minor_failures(m) <= F.when(trusted, 1).otherwise(0))
+    """The verdict, as one comparison of the document with its host: a filter
+    on the measures alone would be moved below them and work them out again."""
+    return 10 * fails_outright(m).cast("int") + minor_failures(m) <= F.when(trusted, 1).otherwise(0)
 
 
 def judge(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
@@ -111,7 +113,7 @@ def judge(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", host
 def keep_good(documents: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """The documents that :func:`judge` keeps, with all their columns."""
     m = F.col("_m")
-    narrow = measured(documents.select(F.col(text).alias("text"), F.col(host).alias("host")))
+    narrow = pin(measured(documents.select(F.col(text).alias("text"), F.col(host).alias("host"))).select("host", "_m"))
     hosts = host_verdicts(narrow.select("host", (fails_outright(m) | (minor_failures(m) > 0)).alias("failed")))
     hosts = hosts.select(F.struct("host", "trusted").alias("_h"))
     joined = with_small_side(measured(documents, text), hosts, F.col(host).eqNullSafe(F.col("_h.host")))
