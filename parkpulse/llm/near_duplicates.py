@@ -34,11 +34,12 @@ PASSAGE = 5  # words
 SIMILARITY = 0.8
 SKETCHES = 64  # hash functions
 PICKS = 8  # passages that each of them keeps
-SINGLE_TURNS = 3  # turns in which a text meets one leader only
+SINGLE_TURNS = 2  # turns in which a text meets one leader only
 MOST_LEADERS = 16  # new leaders of a bucket in one turn
 # Odd multipliers that spread 64-bit values.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 STIR = np.uint64(0xBF58476D1CE4E5B9)
+ORDER = np.cumprod(np.full(PICKS, SPREAD))  # tells the first pick from the second and so on
 
 
 def word_hashes(text: Column) -> Column:
@@ -59,11 +60,11 @@ def passages(words: np.ndarray) -> np.ndarray:
     out = np.full(max(0, len(words) - width + 1) if width else 0, len(words) if width < PASSAGE else 0, np.uint64)
     for k in range(width):
         out = _stir(out * SPREAD + words[k:k + len(out)])
-    order = np.argsort(out, kind="stable")
-    ranked = out[order]
+    ranked = np.sort(out)
     new = np.ones(len(out), bool)
     new[1:] = ranked[1:] != ranked[:-1]
     if not new.all():
+        order = np.argsort(out, kind="stable")
         at = np.arange(len(out))
         earlier = np.empty(len(out), np.uint64)
         earlier[order] = at - np.maximum.accumulate(np.where(new, at, 0))
@@ -74,19 +75,20 @@ def passages(words: np.ndarray) -> np.ndarray:
 def sketch(row: np.ndarray) -> np.ndarray:
     """One bucket key for each hash function."""
     keys = np.empty(SKETCHES, np.uint64)
-    picks = min(PICKS, len(row))
-    block = max(1, (1 << 20) // max(1, len(row)))
+    n, picks = len(row), min(PICKS, len(row))
+    places = np.arange(n, dtype=np.uint64)
+    low = np.uint64((1 << n.bit_length()) - 1)  # the bits of a hash value that hold its place instead
+    block = max(1, (1 << 15) // n)  # stays in the processor's cache
     for first in range(0, SKETCHES, block):
         seeds = np.arange(first + 1, min(SKETCHES, first + block) + 1, dtype=np.uint64)[:, None]
-        values = (row[None] ^ (seeds * SPREAD)) * STIR
-        values ^= values >> np.uint64(32)
-        lowest = np.argpartition(values, picks - 1, axis=1)[:, :picks] if picks < len(row) else np.tile(
-            np.arange(picks), (len(seeds), 1))
+        values = row ^ (seeds * SPREAD)
+        values *= STIR
+        values &= ~low
+        values |= places
+        values.partition(picks - 1, axis=1)
+        lowest = values[:, :picks] & low
         lowest.sort(axis=1)  # text order
-        key = seeds[:, 0].copy()
-        for k in range(picks):
-            key = _stir(key * SPREAD + row[lowest[:, k]])
-        keys[first:first + len(seeds)] = key
+        keys[first:first + len(seeds)] = _stir((row[lowest.astype(np.intp)] * ORDER[:picks]).sum(axis=1) + seeds[:, 0])
     return keys
 
 
@@ -100,6 +102,11 @@ def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> boo
     if not len(a) or not len(b):
         return False
     least = similarity / (1 + similarity) * (len(a) + len(b))
+    if min(len(a), len(b)) < least - 1e-9:
+        return False
+    both = np.sort(np.concatenate([a, b]))
+    if np.count_nonzero(both[1:] == both[:-1]) < least - 1e-9:
+        return False
     band = len(a) + len(b) - 2 * least
     _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(i - j) <= band
@@ -155,7 +162,7 @@ def links(texts: DataFrame) -> DataFrame:
     """Pairs of ``node`` and ``leader`` whose texts are near-duplicates."""
     sketched = texts.select("node", word_hashes(F.col("text")).alias("words")).mapInArrow(
         _sketches, "node binary, keys array<bigint>").dropDuplicates(["node"])
-    keys = pin(sketched.select("node", F.explode("keys").alias("key")))
+    keys = pin(sketched).select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     members = pin(keys.join(shared, "key"))
     found = texts.sparkSession.createDataFrame([], "node binary, leader binary, alike boolean")
@@ -163,7 +170,7 @@ def links(texts: DataFrame) -> DataFrame:
     while not waiting.isEmpty():
         single = turn < SINGLE_TURNS
         # A bucket's leaders: at first the same few texts in many buckets, later those that resemble nothing yet.
-        number = 1 if single else min(MOST_LEADERS, 1 << (turn - SINGLE_TURNS))
+        number = 1 if single else min(MOST_LEADERS, 4 << 2 * (turn - SINGLE_TURNS))
         leads = [F.min_by("node", F.xxhash64("node", F.lit(turn * MOST_LEADERS + i))) for i in range(number)]
         leaders = pin((members if single else waiting).groupBy("key").agg(F.array_distinct(F.array(*leads)).alias("l"))
                       .select("key", F.explode("l").alias("leader")))
@@ -173,7 +180,7 @@ def links(texts: DataFrame) -> DataFrame:
             pairs = pairs.groupBy("node").agg(F.min_by("leader", rank).alias("leader"))
         pairs = pairs.select("node", "leader").distinct().join(found, ["node", "leader"], "left_anti")
         compared = pin(compare(pin(pairs), texts))
-        found = pin(found.union(compared))
+        found = found.union(compared)
         alike = compared.where("alike")
         linked = alike.select("node").union(alike.select("leader")).distinct()
         waiting = waiting.join(linked, "node", "left_anti")
