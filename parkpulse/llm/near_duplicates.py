@@ -6,9 +6,10 @@ the lowest values and keeps them in text order; texts whose picks agree meet
 in a bucket.  Since the order counts, this finds texts that are a few edits
 apart and passes by those that only share words.
 
-In its buckets every text is first compared with one leader at a time.  Texts
-that resemble none of these then lead in turn and meet all others of their
-bucket, so large groups never expand into all pairs.
+In its buckets every text is first compared with one leader at a time, which
+joins most of a large group without expanding it into all pairs.  Then all texts
+outside a bucket's largest group meet every text of the bucket that is not in
+their own group yet.  Only pairs inside one group are never compared.
 A pair is linked when an alignment of the two texts, within a band around the
 diagonal, matches at least ``SIMILARITY`` of their passages.  Linked texts
 form a group.
@@ -35,7 +36,9 @@ SIMILARITY = 0.8
 SKETCHES = 64  # hash functions
 PICKS = 8  # passages that each of them keeps
 SINGLE_TURNS = 2  # turns in which a text meets one leader only
-MOST_LEADERS = 16  # new leaders of a bucket in one turn
+FIRST_LEADERS = 16  # then one in so many texts leads; at last all
+FEW_MEETINGS = 8  # for each text of a bucket: all lead at once
+BROADCAST_PASSAGES = 1 << 22  # 32 MB
 # Odd multipliers that spread 64-bit values.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 STIR = np.uint64(0xBF58476D1CE4E5B9)
@@ -140,9 +143,17 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(node, pa.binary()), lists], ["node", "keys"])
 
 
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [passages(words).view(np.int64) for words in _lists(batch.column(1))]
+        ends = np.cumsum([0, *map(len, rows)])
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*rows, ends[:0]])))
+        yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["node", "passages"])
+
+
 def _comparisons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        alike = [aligned(passages(a), passages(b)) for a, b in zip(_lists(batch.column(2)), _lists(batch.column(3)))]
+        alike = [aligned(a, b) for a, b in zip(_lists(batch.column(2)), _lists(batch.column(3)))]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(alike, pa.bool_())],
                                          ["node", "leader", "alike"])
 
@@ -150,45 +161,65 @@ def _comparisons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Add ``alike`` to pairs of ``node`` and ``leader``; ``texts`` has ``node`` and ``text``."""
     involved = pin(pairs.select("node").union(pairs.select("leader")).distinct().withColumnRenamed("node", "_wanted"))
-    words = (with_small_side(texts, involved, F.col("node") == F.col("_wanted"), "inner")
-             .select("node", word_hashes(F.col("text")).alias("words")).dropDuplicates(["node"]))
-    sides = (pairs.join(words, "node")
-             .join(words.select(F.col("node").alias("leader"), F.col("words").alias("leader_words")), "leader")
-             .select("node", "leader", "words", "leader_words"))
+    rows = pin(with_small_side(texts, involved, F.col("node") == F.col("_wanted"), "inner")
+               .select("node", word_hashes(F.col("text")).alias("words")).dropDuplicates(["node"])
+               .mapInArrow(_passages, "node binary, passages array<bigint>"))
+    if (rows.agg(F.sum(F.size("passages") + 8)).first()[0] or 0) <= BROADCAST_PASSAGES:
+        rows = F.broadcast(rows)  # many pairs of few texts: no text is written once for each pair
+    sides = (pairs.join(rows, "node")
+             .join(rows.toDF("leader", "leader_passages"), "leader")
+             .select("node", "leader", "passages", "leader_passages"))
     return sides.mapInArrow(_comparisons, "node binary, leader binary, alike boolean")
 
 
-def links(texts: DataFrame) -> DataFrame:
-    """Pairs of ``node`` and ``leader`` whose texts are near-duplicates."""
+def connected(texts: DataFrame) -> DataFrame:
+    """``node`` and ``label`` of texts with near-duplicates; equal labels mean one group.
+
+    The groups are those that comparing every pair in every bucket would give.
+    """
     sketched = texts.select("node", word_hashes(F.col("text")).alias("words")).mapInArrow(
         _sketches, "node binary, keys array<bigint>").dropDuplicates(["node"])
     keys = pin(sketched).select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     members = pin(keys.join(shared, "key"))
-    found = texts.sparkSession.createDataFrame([], "node binary, leader binary, alike boolean")
-    waiting, turn = members, 0
-    while not waiting.isEmpty():
-        single = turn < SINGLE_TURNS
-        # A bucket's leaders: at first the same few texts in many buckets, later those that resemble nothing yet.
-        number = 1 if single else min(MOST_LEADERS, 4 << 2 * (turn - SINGLE_TURNS))
-        leads = [F.min_by("node", F.xxhash64("node", F.lit(turn * MOST_LEADERS + i))) for i in range(number)]
-        leaders = pin((members if single else waiting).groupBy("key").agg(F.array_distinct(F.array(*leads)).alias("l"))
-                      .select("key", F.explode("l").alias("leader")))
-        pairs = (waiting if single else members).join(leaders, "key").where("node != leader")
-        if single:
-            rank = F.xxhash64("leader", F.lit(turn * MOST_LEADERS))
-            pairs = pairs.groupBy("node").agg(F.min_by("leader", rank).alias("leader"))
-        pairs = pairs.select("node", "leader").distinct().join(found, ["node", "leader"], "left_anti")
+    labels = members.select("node", F.col("node").alias("label")).limit(0)
+    unlike, turn = None, 0
+    while True:
+        placed = pin(members.join(labels, "node", "left")
+                     .select("key", "node", F.coalesce("label", "node").alias("label")))
+        buckets = pin(placed.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
+                      .agg(F.max_by("label", F.struct("n", "label")).alias("largest"),
+                           F.sum("n").alias("size"), F.max("n").alias("most")).where("size > most"))
+        size, meetings = buckets.agg(F.sum("size"), F.sum(F.col("size") * (F.col("size") - F.col("most")))).first()
+        if not size:
+            return labels
+        placed = placed.join(buckets.select("key", "largest"), "key")
+        last = turn == SINGLE_TURNS + 1 or meetings <= FEW_MEETINGS * size
+        if turn < SINGLE_TURNS and not last:
+            # The same few texts lead in many buckets, and every text meets one of them.
+            rank = F.xxhash64("node", F.lit(turn))
+            leaders = placed.groupBy("key").agg(F.min_by(F.struct("node", "label"), rank).alias("l")).select(
+                "key", F.col("l.node").alias("leader"), F.col("l.label").alias("leader_label"))
+            pairs = (placed.join(leaders, "key").where("label != leader_label").groupBy("node")
+                     .agg(F.min_by("leader", F.xxhash64("leader", F.lit(turn))).alias("leader")))
+        else:
+            # All outside a bucket's largest group lead there, a few of them first: only pairs inside a group are left.
+            chosen = F.pmod(F.xxhash64("node"), F.lit(1 if last else FIRST_LEADERS)) == 0
+            leaders = placed.where((F.col("label") != F.col("largest")) & chosen).select(
+                "key", F.col("node").alias("leader"), F.col("label").alias("leader_label"))
+            pairs = placed.join(leaders, "key").where("label != leader_label")
+        pairs = pairs.select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")).distinct()
+        if unlike is not None:
+            pairs = pairs.join(unlike, ["node", "leader"], "left_anti")
         compared = pin(compare(pin(pairs), texts))
-        found = found.union(compared)
-        alike = compared.where("alike")
-        linked = alike.select("node").union(alike.select("leader")).distinct()
-        waiting = waiting.join(linked, "node", "left_anti")
-        if not single:
-            waiting = waiting.join(leaders.withColumnRenamed("leader", "node"), ["key", "node"], "left_anti")
-        waiting = pin(waiting.select("key", "node"))
+        alike = compared.where("alike").select("node", "leader")
+        if not alike.isEmpty():
+            labels = groups(alike.union(labels))
+        if last:
+            return labels
+        apart = compared.where("not alike").select("node", "leader")
+        unlike = apart if unlike is None else unlike.union(apart)
         turn += 1
-    return found.where("alike").select("node", "leader")
 
 
 def groups(pairs: DataFrame) -> DataFrame:
@@ -217,7 +248,7 @@ def group_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "
     """``doc_id``, ``node`` and ``class_id`` of every document, one row each."""
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                             text_node(F.col(text)).alias("node"))
-    labels = groups(links(rows.where("text is not null").select("node", "text")))
+    labels = connected(rows.where("text is not null").select("node", "text"))
     ids = pin(rows.select("doc_id", "node"))
     copies = ids.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
     classes = copies.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))

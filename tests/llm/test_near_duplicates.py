@@ -66,6 +66,28 @@ def test_edited_copies_and_shared_passages(spark):
     assert found_groups(docs) == plain_groups(rows)
 
 
+def test_copies_that_only_their_base_holds_together(spark):
+    # Made-up texts: each copy has its own edits, so it is close to the base and less so to the other copies.
+    rng = random.Random(8)
+    rows = []
+    for group in range(12):
+        base = [f"g{group}w{i}" for i in range(300)]
+        rows.append((100 * group, " ".join(base)))
+        for i in range(1, 25):
+            words = list(base)
+            for at in rng.sample(range(4, 296), 6):
+                words[at] = f"edit{i}at{at}"
+            rows.append((100 * group + i, " ".join(words)))
+    # Chains in which only neighbours are alike.
+    for chain in range(20):
+        words = [f"c{chain}w{i}" for i in range(400)]
+        rows += [(5000 + 10 * chain + i, " ".join(words[25 * i:25 * i + 250])) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = plain_groups(rows)
+    assert len(expected) == 32
+    assert found_groups(docs) == expected
+
+
 def test_odd_rows(spark):
     # Made-up rows: nulls, empty, short and very long texts, repeated rows, a column named like an internal one.
     long = " ".join(f"x{i % 977}y{i % 1013}" for i in range(60_000))
