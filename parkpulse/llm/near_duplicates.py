@@ -3,7 +3,7 @@
 A text is the row of its five-word passages, each labelled with how often it
 has occurred before.  Every hash function picks the few labelled passages with
 the lowest values and keeps them in text order; texts whose picks agree meet
-in a bucket.  Since the order counts, this finds texts that are a few edits
+in a bucket.  Short texts keep fewer picks, so that an added word leaves some alike.  Since the order counts, this finds texts that are a few edits
 apart and passes by those that only share words.
 
 In its buckets every text is first compared with one leader at a time, which
@@ -35,6 +35,8 @@ PASSAGE = 5  # words
 SIMILARITY = 0.8
 SKETCHES = 64  # hash functions
 PICKS = 8  # passages that each of them keeps
+SHORT = 20  # passages; texts of fewer meet by FEW_PICKS, since one edit changes most larger picks
+FEW_PICKS = 3
 SINGLE_TURNS = 2  # turns in which a text meets one leader only
 FIRST_LEADERS = 16  # then one in so many texts leads; at last all
 FEW_MEETINGS = 8  # for each text of a bucket: all lead at once
@@ -76,9 +78,15 @@ def passages(words: np.ndarray) -> np.ndarray:
 
 
 def sketch(row: np.ndarray) -> np.ndarray:
-    """One bucket key for each hash function."""
+    """The bucket keys of a text: one for each hash function, and two where
+    both shorter and longer texts can be similar enough."""
+    few = [_keys(row, FEW_PICKS)] if len(row) * SIMILARITY < SHORT else []
+    return np.concatenate([*few, _keys(row, PICKS)] if len(row) >= SHORT else few)
+
+
+def _keys(row: np.ndarray, picks: int) -> np.ndarray:
     keys = np.empty(SKETCHES, np.uint64)
-    n, picks = len(row), min(PICKS, len(row))
+    n, picks = len(row), min(picks, len(row))
     places = np.arange(n, dtype=np.uint64)
     low = np.uint64((1 << n.bit_length()) - 1)  # the bits of a hash value that hold its place instead
     block = max(1, (1 << 15) // n)  # stays in the processor's cache
@@ -131,6 +139,11 @@ def _lists(column: pa.ListArray) -> Iterator[np.ndarray]:
     return (values[a:b] for a, b in zip(ends, ends[1:]))
 
 
+def _as_lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*rows, ends[:0]])))
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         node, keys = [], []
@@ -138,17 +151,13 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(words) >= PASSAGE:
                 node.append(name)
                 keys.append(sketch(passages(words)).view(np.int64))
-        flat = np.concatenate(keys) if keys else np.empty(0, np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * SKETCHES, pa.int32()), pa.array(flat))
-        yield pa.RecordBatch.from_arrays([pa.array(node, pa.binary()), lists], ["node", "keys"])
+        yield pa.RecordBatch.from_arrays([pa.array(node, pa.binary()), _as_lists(keys)], ["node", "keys"])
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [passages(words).view(np.int64) for words in _lists(batch.column(1))]
-        ends = np.cumsum([0, *map(len, rows)])
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*rows, ends[:0]])))
-        yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["node", "passages"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), _as_lists(rows)], ["node", "passages"])
 
 
 def _comparisons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -88,6 +88,18 @@ def test_copies_that_only_their_base_holds_together(spark):
     assert found_groups(docs) == expected
 
 
+def test_short_texts_with_added_words(spark):
+    # Made-up texts of 8 to 30 words, each with a copy that has one or two more words at an end.
+    rows = []
+    for length in range(8, 31):
+        for added in (1, 2):
+            for k in range(5):
+                words = [f"t{length}a{added}k{k}w{i}" for i in range(length + added)]
+                rows += [(len(rows), " ".join(words[:length] if k % 2 else words[added:])), (len(rows) + 1, " ".join(words))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found_groups(docs) == plain_groups(rows)
+
+
 def test_odd_rows(spark):
     # Made-up rows: nulls, empty, short and very long texts, repeated rows, a column named like an internal one.
     long = " ".join(f"x{i % 977}y{i % 1013}" for i in range(60_000))
