@@ -41,6 +41,9 @@ NOTICES = {
     "licensed under a creative commons attribution": "cc-by",
 }
 CHARS_PER_ERROR = 10  # a notice may hold one error for so many characters
+# Words that alone tell a notice from that of another licence: short ones must match exactly ("bsl" and "nd" are
+# licences too), longer ones may hold one error.
+NAMES = {"mit": 0, "bsd": 0, "nc": 0, "sa": 0, "apache": 1, "mozilla": 1}
 
 # Lower-cases A to Z; digits, letters and all bytes of non-ASCII characters are word bytes, the rest parts words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -59,7 +62,12 @@ def _compiled() -> list[tuple[str, int, int, list[tuple[int, bytes]], regex.Patt
         most = max(1, len(raw) // CHARS_PER_ERROR)
         cuts = [len(raw) * i // (most + 1) for i in range(most + 2)]
         seeds = [(a, raw[a:b]) for a, b in zip(cuts, cuts[1:])]
-        pattern = regex.compile(rb"(?b)(?:" + regex.escape(raw, literal_spaces=True) + rb"){e<=%d}" % most)
+        parts = [(raw, most)]
+        for name in NAMES.keys() & set(notice.split()):
+            before, after = raw.split(b" " + name.encode() + b" ")
+            parts = [(before, most), (b" " + name.encode() + b" ", NAMES[name]), (after, most)]
+        pattern = regex.compile(b"(?b)" + b"".join(
+            b"(?:" + regex.escape(part, literal_spaces=True) + b"){e<=%d}" % errors for part, errors in parts))
         out.append((label, len(raw), most, seeds, pattern))
     return out
 
@@ -81,7 +89,7 @@ def find_notices(words: bytes) -> list[tuple[str, int, int, int]]:
                 continue
             low = max(0, place - 2 * most)
             hit = pattern.search(words, low, min(len(words), place + length + 2 * most))
-            if hit:
+            if hit and sum(hit.fuzzy_counts) <= most:
                 done = hit.end()
                 start = hit.start() + (words[hit.start():hit.start() + 1] == b" ")
                 found.append((sum(hit.fuzzy_counts), words.count(b" ", 0, start) - 1,

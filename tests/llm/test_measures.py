@@ -102,6 +102,11 @@ def test_license_notices_with_errors():
     assert labels("xx liscensed under the GNU Genral Public License yy") == "gpl"
     assert labels("Licensed under CC BY-NC 4.0.") == "cc-by-nc"
     assert labels("he was released under the bridge near the license office") == ""
+    for other in ("gpl", "new", "bsl", "isc"):
+        assert labels(f"released under the {other} license") == ""
+    assert labels("relesed under the bsd licence") == "bsd" and labels("licensed under cc by nd 4 0") == ""
+    assert labels("licensed under the cpal license version 2 0") == ""
+    assert labels("licensed under the apachee license version 2 0") == "apache"
     notice = licenses.scan("one two Released undr the MIT licence. end")[7][0]
     assert (notice["first_word"], notice["last_word"], notice["errors"]) == (2, 6, 2)
 
