@@ -22,10 +22,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A comment, an element whose content is not text, or a tag.
+# A comment, an empty drawing, an element whose content is not text, or a tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|math|iframe|object|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(?:svg|math)(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    r"|<(script|style|noscript|template|svg|math|iframe|object|textarea|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 
@@ -36,6 +37,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 ENDS_PARAGRAPH = frozenset("address article aside blockquote center details div dl fieldset figcaption figure footer "
                            "form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 CONTAINERS = frozenset(("html", "body"))
+# Tags that may stand in a page's head; any other, and any text, begins its body.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title style script noscript template".split())
 # Elements that never belong to an article.
 FURNITURE = frozenset("nav aside footer form button select dialog menu input label fieldset".split())
 # Words in class, id or role that mark such parts of a page.
@@ -95,8 +98,10 @@ def read(page: str) -> tuple[list[tuple[Node, str, int]], list[tuple[str, bool]]
     at, block, pos, items, main = root, 0, 0, [], []
     in_head = False
     for found in MARKUP.finditer(page):
-        if found.start() > pos and not in_head:
-            items.append((at, page[pos:found.start()], block))
+        if found.start() > pos:
+            in_head = in_head and page[pos:found.start()].isspace()
+            if not in_head:
+                items.append((at, page[pos:found.start()], block))
         pos = found.end()
         name = found[3]
         if name is None:
@@ -105,7 +110,7 @@ def read(page: str) -> tuple[list[tuple[Node, str, int]], list[tuple[str, bool]]
         if name == "head":
             in_head = not found[2]
             continue
-        if name == "body":
+        if name not in IN_HEAD:
             in_head = False
         if name not in INLINE:
             block += 1
@@ -133,7 +138,7 @@ def read(page: str) -> tuple[list[tuple[Node, str, int]], list[tuple[str, bool]]
         at = Node(name, at, at.depth + 1, _is_furniture(name, attributes, at))
         if name in ("article", "main") or "main" in attributes and MAIN.search(attributes):
             main.append(at)
-    if pos < len(page) and not in_head:
+    if pos < len(page):
         rest = page[pos:]
         items.append((at, rest[:rest.index("<")] if re.search(r"<[a-zA-Z/!]", rest) else rest, block))
     return items, main
