@@ -47,6 +47,9 @@ FURNITURE_NAMES = frozenset(
     "commentlist consent cookie cookies disqus footer form gdpr masthead menu modal nav navbar navigation newsletter "
     "notice notification overlay pagination pager popup promo promotion recommended related respond search share "
     "sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split())
+# A name that begins so tells what a part has or lacks, not what it is.
+LAYOUT = frozenset("has have no non not with without".split())
+WRAPPER_WORDS = 20  # a marked part with fewer words never counts as the wrapper of a page
 NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 MAIN = re.compile(r"\brole\s*=\s*[\"']?main\b|\bitemprop\s*=\s*[\"']?articleBody\b", re.IGNORECASE)
 
@@ -65,37 +68,78 @@ class Weights:
 
 @dataclass(slots=True)
 class Node:
-    """An open or closed element: its name, parent, and whether it is furniture."""
+    """An open or closed element: its name, parent, how it is marked as furniture
+    (``tag``, ``form`` or ``name``), and whether it or a parent is furniture."""
 
     name: str
     parent: "Node | None"
     depth: int
-    furniture: bool
+    mark: str = ""
+    furniture: bool = False
 
 
-def _is_furniture(name: str, attributes: str, parent: Node) -> bool:
-    if parent.furniture or name in FURNITURE:
-        return True
+def _mark(name: str, attributes: str, parent: Node) -> str:
+    if name in FURNITURE:
+        return "form" if name in ("form", "fieldset") else "tag"
     if name == "header":  # an article's own header holds its title
         at = parent
         while at.parent and at.name not in ("article", "main"):
             at = at.parent
-        return at.name not in ("article", "main")
+        return "" if at.name in ("article", "main") else "tag"
     if not attributes or name in CONTAINERS or name in ("article", "main"):
-        return False
+        return ""
+    return "name" if _named_furniture(attributes) or "hidden" in attributes.split() else ""
+
+
+def _named_furniture(attributes: str) -> bool:
     for groups in NAMES.findall(attributes):
-        parts = re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", "".join(groups)).lower())
-        if not FURNITURE_NAMES.isdisjoint(parts):
-            return True
-    return "hidden" in attributes.split()
+        for whole in "".join(groups).split():
+            parts = re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", whole).lower())
+            if parts[0] not in LAYOUT and not FURNITURE_NAMES.isdisjoint(parts):
+                return True
+    return False
+
+
+def _settle_furniture(nodes: list[Node], items: list[tuple[Node, str, int]], articles: list[Node]) -> None:
+    """Pass marks on to all that stands below them, except those of a wrapper
+    around the page's text: a form or named part that holds the page's articles,
+    or beside which there is next to no text."""
+    words: dict[int, int] = {}  # unlinked words by the nearest marked element
+    holds: dict[int, int] = {}  # articles below each marked element
+    if any(n.mark in ("form", "name") for n in nodes):
+        for node, text, block in items:
+            if block >= 0 and not _linked(node):
+                while node.parent and not node.mark:
+                    node = node.parent
+                words[id(node)] = words.get(id(node), 0) + len(text.split())
+        for node in articles:
+            while node:
+                holds[id(node)] = holds.get(id(node), 0) + 1
+                node = node.parent
+    inside = dict(words)
+    for node in reversed(nodes):
+        if node.mark in ("form", "name") and id(node) in inside:
+            up = node.parent
+            while up.parent and not up.mark:
+                up = up.parent
+            inside[id(up)] = inside.get(id(up), 0) + inside[id(node)]
+    beside = words.get(id(nodes[0]), 0)
+    for node in nodes[1:]:
+        node.furniture = node.parent.furniture or bool(node.mark)
+        if node.mark in ("form", "name") and not node.parent.furniture:
+            within = inside.get(id(node), 0)
+            most = within if node.mark == "form" else min(WRAPPER_WORDS, within / 10)
+            if articles and holds.get(id(node)) == len(articles) or within >= WRAPPER_WORDS and beside < most:
+                node.furniture = False
+                beside += words.get(id(node), 0)
 
 
 def read(page: str) -> tuple[list[tuple[Node, str, int]], list[tuple[str, bool]]]:
     """Texts of a page as ``(element, text, block)`` and all its tags as
     ``(name, inside the labelled article)``; the same block number joins texts
     that no block element parts.  Tags appear among the texts with block -1."""
-    root = Node("html", None, 0, False)
-    at, block, pos, items, main = root, 0, 0, [], []
+    root = Node("html", None, 0)
+    at, block, pos, items, main, nodes, articles = root, 0, 0, [], [], [root], []
     in_head = False
     for found in MARKUP.finditer(page):
         if found.start() > pos:
@@ -135,12 +179,16 @@ def read(page: str) -> tuple[list[tuple[Node, str, int]], list[tuple[str, bool]]
                     break
                 up = up.parent
         attributes = found[4]
-        at = Node(name, at, at.depth + 1, _is_furniture(name, attributes, at))
+        at = Node(name, at, at.depth + 1, _mark(name, attributes, at))
+        nodes.append(at)
         if name in ("article", "main") or "main" in attributes and MAIN.search(attributes):
             main.append(at)
+            if not _named_furniture(attributes):  # a comment may be an article too
+                articles.append(at)
     if pos < len(page):
         rest = page[pos:]
         items.append((at, rest[:rest.index("<")] if re.search(r"<[a-zA-Z/!]", rest) else rest, block))
+    _settle_furniture(nodes, items, articles)
     return items, main
 
 
