@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 CHUNK = 1 << 14
 SAMPLE_PER_RANGE = 50
-MOST_SAMPLED = 100_000
+MOST_SAMPLED = 100_000  # expected rows of a sample
 
 _COMBINE = {
     "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
@@ -82,7 +82,7 @@ def rank_within(df: DataFrame, series: list[str], order: list[str], name: str =
     """
     n = ranges or df.sparkSession.sparkContext.defaultParallelism * 4
     key = F.struct(*series, *order)
-    share = min(1.0, n * SAMPLE_PER_RANGE / max(1, df.count()))
+    share = min(1.0, min(n * SAMPLE_PER_RANGE, MOST_SAMPLED) / max(1, df.count()))
     sample = sorted_sample(df, [*series, *order], share)
     bounds = sample[len(sample) // n::max(1, len(sample) // n)]
     place = F.lit(0)
@@ -102,7 +102,7 @@ def rank_within(df: DataFrame, series: list[str], order: list[str], name: str =
 
 
 def sorted_sample(df: DataFrame, columns: list[str], share: float) -> list[tuple]:
-    """A bounded, sorted sample of ``columns``, chosen by a hash of their values."""
+    """A sorted sample of about ``share`` of all rows, chosen by a hash of their values."""
     hashed = F.pmod(F.xxhash64(*columns), F.lit(1 << 30))
-    return [tuple(r) for r in df.where(hashed < int(share * (1 << 30))).select(*columns).orderBy(*columns)
-            .limit(MOST_SAMPLED).collect()]
+    return [tuple(r) for r in df.where(hashed < int(share * (1 << 30))).select(*columns)
+            .orderBy(*columns).collect()]

@@ -4,6 +4,7 @@ one series holds most of the rows."""
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from parkpulse.operators import cumulative
 from parkpulse.operators.cumulative import rank_within, running
 
 
@@ -24,6 +25,15 @@ def test_rank_within_matches_window(spark):
     assert got.count() == df.count()
 
 
+def test_a_small_sample_spans_all_rows(spark, monkeypatch):
+    samples, sample = [], cumulative.sorted_sample
+    monkeypatch.setattr(cumulative, "MOST_SAMPLED", 200)
+    monkeypatch.setattr(cumulative, "sorted_sample", lambda *a: samples.append(sample(*a)) or samples[-1])
+    df = spark.range(5000).selectExpr("0 as s", "id as v")
+    assert all(r.rank == r.v + 1 for r in rank_within(df, ["s"], ["v"], ranges=16).collect())
+    assert len(samples[0]) < 300 and samples[0][-1][1] > 4500
+
+
 def test_running_matches_window(spark):
     df = _skewed(spark)
     got = running(df, ["s"], "pos", {"v": "sum", "pos": "max"}, chunk=1000)
