@@ -13,11 +13,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from parkpulse.session import stored
 
 CHUNK = 1 << 14
-SAMPLE_PER_RANGE = 50
-MOST_SAMPLED = 100_000  # expected rows of a sample
 
 _COMBINE = {
     "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
@@ -69,40 +68,19 @@ def last_marker(df: DataFrame, series: list[str], order: str, marker: Column, na
             .withColumnRenamed("running__mark", name).drop("_mark"))
 
 
-def rank_within(df: DataFrame, series: list[str], order: list[str], name: str = "rank",
-                ranges: int | None = None) -> DataFrame:
+def rank_within(df: DataFrame, series: list[str], order: list[str], name: str = "rank") -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``series``
     in ``order`` (which must be total), for any size of series.
 
-    The order is cut into ranges at bounds taken from a sample, so a series
-    holding a third of all rows becomes many balanced ranges.  A row's range
-    follows from its values alone.  Each range counts its rows per series; a
-    small window over those counts gives every range the number of earlier
-    rows, which is added to the row number inside the range.
+    The rows are sorted once over the whole cluster and stored, each with its
+    place in its partition.  A series that spans several partitions adds the
+    number of its rows in earlier ones, from one small row per series and
+    partition, so no task ever holds more than one partition.
     """
-    n = ranges or df.sparkSession.sparkContext.defaultParallelism * 4
-    key = F.struct(*series, *order)
-    share = min(1.0, min(n * SAMPLE_PER_RANGE, MOST_SAMPLED) / max(1, df.count()))
-    sample = sorted_sample(df, [*series, *order], share)
-    bounds = sample[len(sample) // n::max(1, len(sample) // n)]
-    place = F.lit(0)
-    if bounds:
-        kind = df.select(key.alias("k")).schema["k"].dataType
-        edges = df.sparkSession.createDataFrame([(bounds,)], T.StructType([T.StructField("_edges", T.ArrayType(kind))]))
-        df = df.join(F.broadcast(edges))  # one row with fewer than two bounds for each range
-        place = F.size(F.filter("_edges", lambda edge: edge <= key))
-    cut = df.withColumn("_range", place).drop("_edges")
-    counts = cut.groupBy(*series, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*series).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carry = counts.select(*series, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
-    within = Window.partitionBy(*series, "_range").orderBy(*order)
-    ranked = _beside(cut, carry, [*series, "_range"]).withColumn(
-        name, (F.col("_carry") + F.row_number().over(within)).cast("bigint"))
-    return ranked.drop("_range", "_carry")
-
-
-def sorted_sample(df: DataFrame, columns: list[str], share: float) -> list[tuple]:
-    """A sorted sample of about ``share`` of all rows, chosen by a hash of their values."""
-    hashed = F.pmod(F.xxhash64(*columns), F.lit(1 << 30))
-    return [tuple(r) for r in df.where(hashed < int(share * (1 << 30))).select(*columns)
-            .orderBy(*columns).collect()]
+    placed = stored(df.orderBy(*series, *order).withColumn("_at", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_part", F.shiftright("_at", 33))  # the upper bits number the partition
+    spans = placed.groupBy(*series, "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*series).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = spans.select(*series, "_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return (_beside(placed, carry, [*series, "_part"])
+            .withColumn(name, F.col("_at") + F.col("_shift") + 1).drop("_at", "_part", "_shift"))

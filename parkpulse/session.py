@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that the jobs rely on: adaptive execution for skewed ride keys
 # and partial JSON results, so that one bad field does not null a message.
@@ -56,3 +56,10 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return os.path.join(str(base), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as computed once and written to the shared checkpoint folder, so
+    that later steps neither repeat the work nor lose it with an executor."""
+    shared_dir(df.sparkSession, "stored")  # sets the checkpoint folder where none is set
+    return df.checkpoint(eager=True)

@@ -1,10 +1,9 @@
-"""Chunked running scans and range-cut ranks equal plain windows, also when
+"""Chunked running scans and ranks equal plain windows, also when
 one series holds most of the rows."""
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from parkpulse.operators import cumulative
 from parkpulse.operators.cumulative import rank_within, running
 
 
@@ -18,20 +17,23 @@ def _skewed(spark):
 
 def test_rank_within_matches_window(spark):
     df = _skewed(spark)
-    got = rank_within(df, ["s"], ["v", "pos"], ranges=16)
+    got = rank_within(df, ["s"], ["v", "pos"])
     w = Window.partitionBy("s").orderBy("v", "pos")
     expected = df.withColumn("rank", F.row_number().over(w).cast("bigint"))
     assert got.select("s", "pos", "rank").exceptAll(expected.select("s", "pos", "rank")).count() == 0
     assert got.count() == df.count()
 
 
-def test_a_small_sample_spans_all_rows(spark, monkeypatch):
-    samples, sample = [], cumulative.sorted_sample
-    monkeypatch.setattr(cumulative, "MOST_SAMPLED", 200)
-    monkeypatch.setattr(cumulative, "sorted_sample", lambda *a: samples.append(sample(*a)) or samples[-1])
-    df = spark.range(5000).selectExpr("0 as s", "id as v")
-    assert all(r.rank == r.v + 1 for r in rank_within(df, ["s"], ["v"], ranges=16).collect())
-    assert len(samples[0]) < 300 and samples[0][-1][1] > 4500
+def test_ranks_continue_across_partitions(spark):
+    # One series over all partitions, several within one, null as a series, and repeated sort values.
+    rows = [(None if i % 10 == 0 else "hot" if i % 10 < 8 else f"s{i % 40}", i % 13, i) for i in range(4000)]
+    df = spark.createDataFrame(rows, "s string, v int, id int").repartition(7)
+    expected, seen = {}, {}
+    for s, _, i in sorted(rows, key=lambda r: (r[0] or "", r[1], r[2])):
+        seen[s] = seen.get(s, 0) + 1
+        expected[i] = seen[s]
+    assert {r.id: r.rank for r in rank_within(df, ["s"], ["v", "id"]).collect()} == expected
+    assert rank_within(df.limit(0), ["s"], ["v", "id"]).count() == 0
 
 
 def test_running_matches_window(spark):
