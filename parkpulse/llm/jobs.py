@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkpulse.llm import (encoding, language, licenses, main_text, manifest, mixing, near_duplicates, quality,
-                           search, sharding, token_counts)
+from parkpulse.llm import (encoding, language, licenses, main_text, manifest, mixing, near_duplicates, phrases,
+                           quality, search, sharding, token_counts)
 from parkpulse.llm.common import read_pages
 from parkpulse.sources.tables import documents
 
@@ -79,3 +79,8 @@ def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
 def document_manifest(spark: SparkSession, base: str) -> DataFrame:
     """Digest and inclusion proof of every document, and whether each proof notices lost line breaks."""
     return manifest.build_manifest(documents(spark, base), changed={"text": manifest.without_line_breaks()})
+
+
+def document_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 most telling phrases of every language."""
+    return phrases.mine_phrases(documents(spark, base))
