@@ -1,5 +1,5 @@
 """Named jobs over the stored tables, each taking ``(spark, base)``: the folder
-``base`` holds ``documents.parquet`` and ``pages.parquet``."""
+``base`` holds ``documents.parquet``, ``pages.parquet`` and ``labels.parquet``."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.llm import (encoding, language, licenses, main_text, manifest, mixing, near_duplicates, phrases,
-                           quality, search, sharding, token_counts)
+                           quality, search, sharding, token_counts, toxicity)
 from parkpulse.llm.common import read_pages
 from parkpulse.sources.tables import documents
 
@@ -84,3 +84,9 @@ def document_manifest(spark: SparkSession, base: str) -> DataFrame:
 def document_phrases(spark: SparkSession, base: str) -> DataFrame:
     """The 2,000 most telling phrases of every language."""
     return phrases.mine_phrases(documents(spark, base))
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    docs, labels = documents(spark, base), spark.read.parquet(f"{base}/labels.parquet")
+    return toxicity.score_documents(docs, toxicity.fit(docs, labels.where(~toxicity.held_out())))
