@@ -1,8 +1,8 @@
 """Phrases whose words stand together more often than their parts would explain.
 
 Word sequences are counted in a trie that each task fills from its texts.  Its
-first levels are nodes keyed by word id; below them, hash containers hold whole
-sequences, and a container that outgrows its bound bursts into a node.  When the
+upper levels are nodes keyed by word id; below them, hash containers hold whole
+phrases, and a container that outgrows its bound bursts into a node.  When the
 trie is full, its largest subtrees are written out as sorted runs.  Runs are dealt
 over the cluster by the first words of their phrases and merged there.
 
@@ -24,6 +24,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,68 +36,86 @@ UNDETERMINED = "und"
 SEPARATORS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
 BREAK = -1  # id of separators and of words that are too rare
 PREFIX = 3  # words that decide where a phrase is merged
-RUNS = "lang string, head bigint, phrase string, count bigint"
+PAIR = 1 << 31  # marks a key whose lower half is a pair, not a word
+RUNS = "lang string, phrase string, count bigint"
 BITMAP_BITS = 1 << 26
 BITMAP_PART = 1 << 19  # bits that one task builds
 
 
-class Node(dict):
-    """A trie node: word id to node or container (a plain dict of sequences)."""
-
-
 class PhraseTrie:
-    """Counts of word-id sequences, held in containers that burst into nodes."""
-
-    def __init__(self, burst: int = 10_000, depth: int = 2):
-        self.root: Node = Node()
-        self.burst, self.depth, self.size = burst, depth, 0
-
-    def add(self, phrase: tuple[int, ...], count: int) -> None:
-        node, level = self.root, 1
-        key = phrase[0]
-        while type(child := node.get(key)) is Node:
-            node, key = child, phrase[level] if level < len(phrase) else BREAK
-            level += 1
-        if child is None:
-            child = node[key] = {}
-        if phrase not in child:
-            self.size += 1
-            child[phrase] = count
-            if len(child) > self.burst and level < self.depth:
-                split = node[key] = Node()
-                for held, n in child.items():
-                    split.setdefault(held[level] if level < len(held) else BREAK, {})[held] = n
-        else:
-            child[phrase] += count
+    """Counts of phrases given as 64-bit keys: the id of the first word or pair above, what follows below.
 
-    def take(self, keep: int) -> list[tuple[tuple[int, ...], int]]:
-        """Remove whole subtrees, the largest first, until at most ``keep`` sequences are left."""
-        def entries(child: dict) -> list:
-            return [e for c in child.values() for e in entries(c)] if type(child) is Node else list(child.items())
+    Nodes branch by four bits of the key.  Below them lie hash containers; one that outgrows
+    ``burst`` becomes a node, so frequent first words get the deeper subtrees.
+    """
 
-        taken = []
-        for first, subtree in sorted(((k, entries(c)) for k, c in self.root.items()), key=lambda x: -len(x[1])):
+    def __init__(self, burst: int = 30_000):
+        self.root: list | dict = {}
+        self.burst, self.size = burst, 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Add sorted keys."""
+        self.root = self._add(self.root, keys, counts, 56)
+
+    def _add(self, child: list | dict, keys: np.ndarray, counts: np.ndarray, shift: int) -> list | dict:
+        if isinstance(child, dict):
+            before = len(child)
+            held = child.get
+            for key, n in zip(keys.tolist(), counts.tolist()):
+                child[key] = held(key, 0) + n
+            self.size += len(child) - before
+            if len(child) <= self.burst or shift < 0:
+                return child
+            keys, counts = _sorted_entries(child)
+            self.size -= len(child)
+            child = [{} for _ in range(16)]
+        bounds = np.searchsorted(keys >> shift & 15, np.arange(17))
+        for digit in np.flatnonzero(np.diff(bounds)):
+            part = slice(bounds[digit], bounds[digit + 1])
+            child[digit] = self._add(child[digit], keys[part], counts[part], shift - 4)
+        return child
+
+    def take(self, keep: int) -> tuple[np.ndarray, np.ndarray]:
+        """Remove whole subtrees, the largest first, until at most ``keep`` phrases are left."""
+        def containers(child: list | dict) -> Iterator[dict]:
+            if isinstance(child, dict):
+                yield child
+            else:
+                for below in child:
+                    yield from containers(below)
+
+        taken = {}
+        for container in sorted(containers(self.root), key=len, reverse=True):
             if self.size <= keep:
                 break
-            self.size -= len(subtree)
-            del self.root[first]
-            taken += subtree
-        return taken
-
-
-class WordIds(dict):
-    """Ids of one language's words; rare words and separators are breaks."""
-
-    def __init__(self, lang: str, names: list[tuple[str, bytes]], frequent: Callable[[str, bytes], bool]):
-        super().__init__({b".": BREAK})
-        self.lang, self.names, self.frequent = lang, names, frequent
-
-    def __missing__(self, word: bytes) -> int:
-        number = BREAK
-        if self.frequent(self.lang, word):
-            number = len(self.names)
-            self.names.append((self.lang, word))
-        self[word] = number
+            self.size -= len(container)
+            taken |= container
+            container.clear()
+        return _sorted_entries(taken)
+
+
+def _sorted_entries(container: dict) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.fromiter(container.keys(), np.int64, len(container))
+    order = keys.argsort()
+    return keys[order], np.fromiter(container.values(), np.int64, len(container))[order]
+
+
+class Ids(dict):
+    """Numbers for words or pairs as they are met; rare ones are breaks."""
+
+    def __init__(self, lookup: Callable[[object], tuple[str, bytes] | None]):
+        super().__init__()
+        self.lookup = lookup
+        self.langs: list[str] = []
+        self.texts: list[bytes] = []
+
+    def __missing__(self, key: object) -> int:
+        number, found = BREAK, self.lookup(key)
+        if found is not None:
+            number = len(self.texts)
+            self.langs.append(found[0])
+            self.texts.append(found[1])
+        self[key] = number
         return number
 
 
@@ -105,113 +124,109 @@ def _slot(lang: str, phrase: bytes) -> int:
 
 
 class PhraseCounter:
-    """Counts the sequences of ``lengths`` words in texts, if their shorter parts ``may_count``.
+    """Counts the phrases of ``lengths`` words in texts, if their shorter parts ``may_count``.
 
-    Memory is bounded by ``most`` sequences and words, and by ``chunk`` words (or one piece
-    between separators, where that is longer) on the way to the trie.
+    ``lengths`` is 1, 2, or 3 to 4.  Memory is bounded by ``most`` phrases and as many words, and
+    by ``chunk`` words (or one text, where that is longer) on the way to the trie.
     """
 
     def __init__(self, lengths: range, may_count: Callable[[str, bytes], bool], most: int, chunk: int = 200_000):
         self.lengths, self.may_count, self.most, self.chunk = lengths, may_count, most, chunk
-        self.ids: list[int] = []
         self.forget()
 
     def forget(self) -> None:
-        self.trie = PhraseTrie()
-        self.names: list[tuple[str, bytes]] = []
-        self.languages: dict[str, WordIds] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.trie, self.ids = PhraseTrie(), []
+        self.words, self.pairs = Ids(self._word), Ids(self._pair)
+        self.languages: dict[str, dict[bytes, int]] = {}
+
+    def _word(self, key: tuple[str, bytes]) -> tuple[str, bytes] | None:
+        return key if self.lengths[0] == 1 or self.may_count(*key) else None
+
+    def _pair(self, key: int) -> tuple[str, bytes] | None:
+        a, b = key >> 32, key & 0xFFFFFFFF
+        lang, text = self.words.langs[a], self.words.texts[a] + b" " + self.words.texts[b]
+        return (lang, text) if self.may_count(lang, text) else None
 
     def read(self, lang: str, text: bytes) -> int:
         """Add a text; returns its number of words."""
-        if lang not in self.languages:
-            self.languages[lang] = WordIds(lang, self.names, self.may_count if self.lengths[0] > 1 else lambda *_: True)
+        known = self.languages.setdefault(lang, {b".": BREAK})
         words = text.lower().translate(SEPARATORS).replace(b".", b" . ").split()
-        number = self.languages[lang].__getitem__
-        for at in range(0, len(words), self.chunk):
-            self.ids += map(number, words[at:at + self.chunk])
-            if len(self.ids) > self.chunk and BREAK in self.ids:
-                cut = len(self.ids) - self.ids[::-1].index(BREAK)
-                rest = self.ids[cut:]
-                del self.ids[cut:]
-                self.count()
-                self.ids = rest
+        for word in set(words).difference(known):
+            known[word] = self.words[lang, word]
+        self.ids += map(known.__getitem__, words)
         self.ids.append(BREAK)
         return len(words) - words.count(b".")
 
     def count(self) -> None:
         """Move what was read to the trie."""
-        ids, found = self.ids, Counter()
+        ids, self.ids = np.array(self.ids, np.int64), []
         if self.lengths[0] == 1:
-            found.update((i,) for i in ids if i != BREAK)
+            found = [ids[ids >= 0] << 32]
         else:
-            linked = [self.linked(a, b) for a, b in zip(ids, ids[1:])]
-            for n in self.lengths:
-                whole = map(all, zip(*[linked[i:] for i in range(n - 1)]))
-                found.update(s for s, w in zip(zip(*[ids[i:] for i in range(n)]), whole) if w)
-        for phrase, n in found.items():
-            self.trie.add(phrase, n)
-        self.ids = []
-
-    def linked(self, a: int, b: int) -> bool:
-        if a == BREAK or b == BREAK:
-            return False
-        if self.lengths[0] == 2:
-            return True
-        if (a, b) not in self.pairs:
-            self.pairs[a, b] = self.may_count(self.names[a][0], self.names[a][1] + b" " + self.names[b][1])
-        return self.pairs[a, b]
-
-    def run(self, keep: int) -> list[tuple[str, int, bytes, int]]:
-        """A sorted run ``(language, hash of the first words, phrase, count)``, leaving ``keep`` sequences."""
-        rows = []
-        for phrase, n in self.trie.take(keep):
-            words = [self.names[i][1] for i in phrase]
-            rows.append((self.names[phrase[0]][0], crc32(b" ".join(words[:PREFIX])), b" ".join(words), n))
-        return sorted(rows)
-
-    def runs(self, texts: Iterator[tuple[str, bytes]]) -> Iterator[list[tuple[str, int, bytes, int]]]:
+            keys = ids[:-1] << 32 | ids[1:]
+            linked = (ids[:-1] >= 0) & (ids[1:] >= 0)
+            if self.lengths[0] == 2:
+                found = [keys[linked]]
+            else:
+                pairs = np.full(len(keys), BREAK)
+                pairs[linked] = [self.pairs[key] for key in keys[linked].tolist()]
+                three = (pairs[:-1] >= 0) & (pairs[1:] >= 0)
+                four = three[:-1] & three[1:]
+                found = [(pairs[:-1] << 32 | ids[2:])[three], (pairs[:-2] << 32 | PAIR | pairs[2:])[four]]
+        self.trie.add(*np.unique(np.concatenate(found), return_counts=True))
+
+    def run(self, keep: int) -> pa.RecordBatch:
+        """A sorted run of phrases with their counts, leaving ``keep`` phrases in the trie."""
+        keys, counts = self.trie.take(keep)
+        first, last = keys >> 32, keys & 0xFFFFFFFF
+        heads = self.pairs if self.lengths[0] > 2 else self.words
+        texts = pa.array(heads.texts, pa.binary()).take(pa.array(first))
+        if self.lengths[0] > 1:
+            words = pa.array(self.words.texts + self.pairs.texts, pa.binary())
+            place = np.where(last & PAIR, (last & ~PAIR) + len(self.words.texts), last)
+            texts = pc.binary_join_element_wise(texts, words.take(pa.array(place)), b" ")
+        langs = pa.array(heads.langs, pa.string()).take(pa.array(first))
+        run = pa.record_batch([langs, texts.cast(pa.string()), pa.array(counts)], ["lang", "phrase", "count"])
+        return run.take(pc.sort_indices(run["phrase"]))
+
+    def runs(self, texts: Iterator[tuple[str, bytes]]) -> Iterator[pa.RecordBatch]:
         """All runs of ``texts``.  Beside single words, an empty phrase carries the number of all words."""
         totals = Counter()
         for lang, text in texts:
             totals[lang] += self.read(lang, text)
             if len(self.ids) > self.chunk:
                 self.count()
-            if self.trie.size > self.most:
-                yield self.run(self.most // 2)
-            if sum(map(len, self.languages.values())) + len(self.pairs) > 4 * self.most:
-                self.count()
-                yield self.run(0)
-                self.forget()
+                if self.trie.size > self.most:
+                    yield self.run(self.most // 2)
+                if len(self.words) + len(self.pairs) > self.most:  # all that uses their numbers goes too
+                    yield self.run(0)
+                    self.forget()
         self.count()
         yield self.run(0)
         if self.lengths[0] == 1:
-            yield [(lang, 0, b"", n) for lang, n in totals.items()]
+            yield pa.record_batch([pa.array(totals.keys(), pa.string()), pa.array([""] * len(totals), pa.string()),
+                                   pa.array(totals.values(), pa.int64())], ["lang", "phrase", "count"])
 
 
 def count_phrases(texts: DataFrame, lengths: range, frequent: np.ndarray | None = None, most: int = 400_000) -> DataFrame:
-    """``lang, phrase, count`` of the sequences in ``texts`` (``lang, text`` as bytes); those with a
+    """``lang, phrase, count`` of the phrases in ``texts`` (``lang, text`` as bytes); those with a
     word or pair outside the bitmap ``frequent`` may be missing."""
     # Eight megabytes, whatever the corpus.
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = shared.value
+        bitmap = memoryview(shared.value) if shared.value is not None else b""
 
         def may_count(lang: str, phrase: bytes) -> bool:
             slot = _slot(lang, phrase)
             return bool(bitmap[slot >> 3] >> (slot & 7) & 1)
 
-        rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
-        for run in PhraseCounter(lengths, may_count, most).runs(rows):
-            for at in range(0, len(run), 50_000):
-                lang, head, phrase, n = zip(*run[at:at + 50_000])
-                yield pa.record_batch([pa.array(lang), pa.array(head, pa.int64()), pa.array(phrase, pa.binary()).cast(pa.string()),
-                                       pa.array(n, pa.int64())], ["lang", "head", "phrase", "count"])
+        rows = ((lang.as_py(), text.as_py()) for batch in batches for lang, text in zip(batch.column(0), batch.column(1)))
+        yield from PhraseCounter(lengths, may_count, most).runs(rows)
 
-    runs = texts.mapInArrow(count, RUNS)
-    return (runs.repartition("lang", "head").groupBy("lang", "head", "phrase")
-            .agg(F.sum("count").alias("count")).drop("head"))
+    head = F.xxhash64("lang", F.substring_index("phrase", " ", PREFIX))
+    runs = texts.mapInArrow(count, RUNS).withColumn("head", head)
+    return runs.repartition("head").groupBy("head", "lang", "phrase").agg(F.sum("count").alias("count")).drop("head")
 
 
 def to_bitmap(phrases: DataFrame) -> np.ndarray:

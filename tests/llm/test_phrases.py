@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from parkpulse.llm.phrases import PhraseCounter, mine_phrases
+import numpy as np
+
+from parkpulse.llm.phrases import PhraseCounter, PhraseTrie, mine_phrases
 from parkpulse.sources.tables import documents
 
 SCHEMA = "doc_id long, text string, lang string, count long, phrase string, n int"
@@ -71,10 +73,27 @@ def test_runs_of_a_full_trie_add_up():
     for lengths in (range(1, 2), range(2, 3), range(3, 5)):
         total, runs = Counter(), 0
         for run in PhraseCounter(lengths, lambda *_: True, most=50, chunk=70).runs((l, t.encode()) for l, t in texts):
-            assert run == sorted(run)
+            found = run["phrase"].to_pylist()
+            assert found == sorted(found)
             runs += 1
-            for _, _, phrase, n in run:
-                total[tuple(phrase.decode().split())] += n
+            for phrase, n in zip(found, run["count"].to_pylist()):
+                total[tuple(phrase.split())] += n
         total.pop((), None)
         assert runs > 20 or lengths[0] == 1  # there are ten single words only
         assert total == Counter({p: n for p, n in counts_of(texts)[0]["en"].items() if len(p) in lengths})
+
+
+def test_containers_burst():
+    rng = np.random.default_rng(0)
+    trie, expected = PhraseTrie(burst=20), Counter()
+    for _ in range(50):
+        keys, counts = np.unique(rng.zipf(1.3, 200).clip(max=1000) << 32 | rng.integers(0, 40, 200), return_counts=True)
+        trie.add(keys, counts)
+        expected.update(dict(zip(keys.tolist(), counts.tolist())))
+    assert isinstance(trie.root, list) and trie.size == len(expected)
+    found = Counter()
+    for keep in (trie.size // 2, 0):
+        keys, counts = trie.take(keep)
+        assert trie.size <= keep and (np.diff(keys) > 0).all()
+        found.update(dict(zip(keys.tolist(), counts.tolist())))
+    assert found == expected
