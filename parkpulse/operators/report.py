@@ -260,3 +260,19 @@ def finish_mass_stats(partials: DataFrame, by: list[str] = ["batch_id"]) -> Data
     var = (F.col("m2") + F.col("ss") - s * s / n) / (n - 1)
     return merged.select(*by, "n", F.when(n > 0, F.col("_base") + s / n).alias("mean"),
                          F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"), "min", "max")
+
+
+BLOCK_STATE = ["event_ts", "arrival_ts", "topic", "partition", "offset", "element", "passenger_count", "total_train_mass",
+               "safety_harness", "speed", "acceleration", "vibration1", "vibration2", "chain_dog", "brake_engaged"]
+
+
+def latest_block_states(rides: DataFrame) -> DataFrame:
+    """The latest message of each ride and block: by event time, then the first to arrive.
+
+    Working on its own result and more messages gives the same as working on all of them at
+    once, in any order, so a stream can merge each micro-batch into a stored table.
+    """
+    newest = F.struct((-F.unix_micros("event_ts")).alias("_age"), *BLOCK_STATE[1:], "event_ts")
+    known = rides.where(F.col("destination").isNotNull() & F.col("block_location").isNotNull() & F.col("event_ts").isNotNull())
+    return known.groupBy("destination", "block_location").agg(F.min(newest).alias("_m")).select(
+        "destination", "block_location", *[f"_m.{c}" for c in BLOCK_STATE])

@@ -13,10 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkpulse.functions.times import utc_day
+from parkpulse.functions.times import batch_id, utc_day
 from parkpulse.operators.cumulative import running
+from parkpulse.operators.lines import NUMBER
 from parkpulse.operators.report import ranked_within
 
+THERMO_TOPIC = "park.thermo"
+# A reading in raw message text: the quoted key, a colon and a number that ends there.
+TEXT_READING = f'"temperature"\\s*:\\s*({NUMBER})(?=[,}}\\]\\s]|\\z)'
+
 READING_COLUMNS = ["batch_id", "topic", "partition", "offset", "element", "guid", "temperature"]
 
 
@@ -75,3 +80,25 @@ def thermometer_daily(thermo: DataFrame) -> DataFrame:
         F.max(t).alias("max"),
         F.avg(t).alias("mean"),
     )
+
+
+def text_readings(records: DataFrame) -> DataFrame:
+    """Thermometer readings found in the raw text of messages, valid JSON or not:
+    ``batch_id, temperature``, one row for each place that names one."""
+    texts = records.where((F.col("topic") == THERMO_TOPIC) & F.col("value").isNotNull())
+    found = texts.select(batch_id("arrival_ts").alias("batch_id"),
+                         F.explode(F.regexp_extract_all("value", F.lit(TEXT_READING), 1)).alias("_text"))
+    return found.select("batch_id", F.col("_text").cast("double").alias("temperature"))
+
+
+def reading_sums(rd: DataFrame) -> DataFrame:
+    """Number and sum of the readings of each batch."""
+    return rd.groupBy("batch_id").agg(F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("sum"))
+
+
+def running_mean(sums: DataFrame) -> DataFrame:
+    """Total, count and mean over each batch and all earlier ones, from :func:`reading_sums`."""
+    run = running(sums, [], "batch_id", {"sum": "sum", "readings": "sum"})
+    return run.select("batch_id", "readings", F.col("running_sum").alias("total"),
+                      F.col("running_readings").cast("bigint").alias("count"),
+                      (F.col("running_sum") / F.col("running_readings")).alias("mean"))

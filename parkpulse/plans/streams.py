@@ -63,3 +63,13 @@ def vibration_alert_stream(spark: SparkSession, base: str) -> DataFrame:
 def contract_violations_stream(spark: SparkSession, base: str) -> DataFrame:
     return _replay(spark, base, "sensor_records", "contract-violations", jobs.start_contract_violations,
                    jobs.contract_violations_result)
+
+
+def latest_block_state_stream(spark: SparkSession, base: str) -> DataFrame:
+    return _replay(spark, base, "sensor_records", "latest-block-states", jobs.start_latest_block_states,
+                   jobs.latest_block_states_result)
+
+
+def thermometer_mean_stream(spark: SparkSession, base: str) -> DataFrame:
+    return _replay(spark, base, "sensor_records", "thermometer-mean", jobs.start_thermometer_mean,
+                   jobs.thermometer_mean_result)

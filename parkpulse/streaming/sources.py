@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from parkpulse.sources.tables import DDL
 
-# How long after it was read a record's repeats are recognised; bounds the de-duplication state.
-DEDUPE_DELAY = "1 hour"
-
 
 def kafka_records(spark: SparkSession, brokers: str, topics: str, starting: str = "earliest",
                   offsets_per_trigger: int = 1_000_000) -> DataFrame:
@@ -44,17 +41,6 @@ def file_records(spark: SparkSession, path: str, table: str = "sensor_records",
     return reader.parquet(path)
 
 
-def without_repeats(records: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop records repeated at the same coordinates.
-
-    The watermark follows the time of reading, not of arrival: a log partition
-    that lags behind the others, however far, loses nothing, and the state
-    holds only what was read within ``delay``.
-    """
-    return (records.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", delay)
-            .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]).drop("_read_at"))
-
-
 def write_epoch(df: DataFrame, folder: str, epoch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows to ``folder/epoch=<id>``.
 

@@ -1,13 +1,20 @@
 """Streaming jobs equal their batch forms, across a restart."""
 
 import os
+import re
+import time
+from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from parkpulse.plans import lines as line_plans
 from parkpulse.plans import telemetry
 from parkpulse.streaming import jobs
 from parkpulse.streaming.sources import file_records
+from parkpulse.streaming.tables import read_table
 
 
 def _split(src, dst, table, parts=3):
@@ -27,10 +34,18 @@ def _rows(df, cols):
     return sorted(out, key=repr)
 
 
+def _wait(query, done, seconds=90):
+    deadline = time.time() + seconds
+    while time.time() < deadline and not done():
+        assert query.exception() is None
+        time.sleep(0.5)
+    assert done()
+
+
 def _run_twice(spark, start, records_dir, table, out, ckpt):
-    # First run sees one file, the restart picks up the rest from the checkpoint.
+    # The first run stops after a file or two, the restart picks up the rest from the checkpoint.
     q = start(file_records(spark, records_dir, table, files_per_trigger=1), out, ckpt, {"processingTime": "0 seconds"})
-    q.processAllAvailable()
+    _wait(q, lambda: any(p["numInputRows"] for p in q.recentProgress))
     q.stop()
     q = start(file_records(spark, records_dir, table, files_per_trigger=1), out, ckpt, {"availableNow": True})
     q.awaitTermination()
@@ -138,28 +153,98 @@ def test_framing_across_micro_batches(spark, tmp_path):
     expected = reassemble(all_lines).drop("last_arrival")
     assert _rows(got, expected.columns) == _rows(expected, expected.columns)
     assert got.count() == 4
+    # Every message but the last left the stream as soon as the next one began; only its lines are still held.
+    assert spark.read.parquet(os.path.join(out, "messages")).count() == 3
+    assert {r.msg_offset for r in read_table(spark, os.path.join(out, "lines")).where("not done").collect()} == {13}
 
 
 def test_totals_published_while_idle(spark, small, tmp_path):
-    import time
-    src = str(tmp_path / "lines")
+    src, out = str(tmp_path / "lines"), str(tmp_path / "out")
     _split(small, src, "ride_fragments")
-    out = str(tmp_path / "out")
     q = jobs.start_running_stats(file_records(spark, src, "ride_fragments"), out, str(tmp_path / "ckpt"),
-                                 {"availableNow": True})
-    q.awaitTermination()
-    pub = jobs.start_totals_publisher(spark, out, str(tmp_path / "ckpt-pub"), {"processingTime": "1 second"})
+                                 {"processingTime": "1 second"})
     try:
-        deadline = time.time() + 60
-        while time.time() < deadline and len(pub.recentProgress) < 3:
-            time.sleep(1)
+        _wait(q, lambda: any(p["numInputRows"] for p in q.recentProgress))
+        first = read_table(spark, os.path.join(out, "current")).collect()
+        done = q.lastProgress["batchId"]
+        _wait(q, lambda: q.lastProgress["batchId"] >= done + 3)
     finally:
-        pub.stop()
-    published = spark.read.parquet(os.path.join(out, "published"))
-    assert published.select("epoch").distinct().count() >= 2
-    latest = published.where(f"epoch = {published.agg({'epoch': 'max'}).first()[0]}")
-    assert {r.metric: r["count"] for r in latest.collect()} == \
-        {r.metric: r["count"] for r in line_plans.running_stats(spark, small).collect()}
+        q.stop()
+    later = read_table(spark, os.path.join(out, "current")).collect()
+    assert {r.metric: (r.total, r["count"]) for r in later} == {r.metric: (r.total, r["count"]) for r in first}
+    assert min(r.published_at for r in later) > max(r.published_at for r in first)
+    assert {r.metric: r["count"] for r in later} == {r.metric: r["count"] for r in line_plans.running_stats(spark, small).collect()}
+    # Every tick wrote the table anew, yet only the last versions are kept.
+    assert len([f for f in os.listdir(os.path.join(out, "current")) if f.startswith("epoch=")]) <= 3
+
+
+def _redelivering(small, dst):
+    """The log as it may arrive: one log partition only after all others, and then everything again."""
+    t = pq.read_table(os.path.join(small, "sensor_records.parquet"))
+    lagging = pc.equal(t["partition"], t["partition"][0])
+    os.makedirs(dst)
+    for i, part in enumerate([t.filter(pc.invert(lagging)), t.filter(lagging), t]):
+        pq.write_table(part, os.path.join(dst, f"part-{i}.parquet"))
+        os.utime(os.path.join(dst, f"part-{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
+
+
+def test_lagging_partitions_and_redelivered_records_count_once(spark, small, tmp_path):
+    src = str(tmp_path / "records")
+    _redelivering(small, src)
+    for i, (start, result, batch_job) in enumerate([
+            (jobs.start_maintenance_report, jobs.maintenance_report_result, telemetry.maintenance_report),
+            (jobs.start_temperature_monitor, jobs.temperature_monitor_result, telemetry.temperature_monitor)]):
+        out = str(tmp_path / f"out{i}")
+        _run_twice(spark, start, src, "sensor_records", out, str(tmp_path / f"ckpt{i}"))
+        batch = batch_job(spark, small)
+        assert _rows(result(spark, out), batch.columns) == _rows(batch, batch.columns)
+
+
+def test_latest_block_states(spark, odd, tmp_path):
+    src, out = str(tmp_path / "records"), str(tmp_path / "out")
+    _redelivering(odd, src)
+    _run_twice(spark, jobs.start_latest_block_states, src, "sensor_records", out, str(tmp_path / "ckpt"))
+    best = {}
+    for r in telemetry.dated_rides(spark, odd, telemetry.ALL_RIDE_FIELDS).collect():
+        if None not in (r.destination, r.block_location, r.event_ts):
+            order = (-r.event_ts.timestamp(), r.arrival_ts, r.topic, r.partition, r.offset, r.element)
+            key = r.destination, r.block_location
+            if key not in best or order < best[key][0]:
+                best[key] = order, r
+    states = jobs.latest_block_states_result(spark, out)
+    assert _rows(states, states.columns) == sorted([tuple(round(r[c], 9) if isinstance(r[c], float) else r[c] for c in states.columns)
+                                                    for _, r in best.values()], key=repr)
+
+
+def test_thermometer_mean(spark, odd, tmp_path):
+    src, out = str(tmp_path / "records"), str(tmp_path / "out")
+    _redelivering(odd, src)
+    # Made-up message texts: glued messages, numbers that are none, and another topic.
+    t0 = datetime(2026, 5, 4, 9, 0, 0)
+    texts = ['{"temperature": 1.5}{"temperature" :\t-2e1}', '{"temperature": "7"}', '{"temperature": NaN, "Temperature": 3}',
+             '["temperature":8]', 'cut "temperature": 9', '{"temperature": 1x}', None]
+    rows = [("park.thermo", 99, i, None, v, t0) for i, v in enumerate(texts)] + [("other", 0, 0, None, texts[0], t0)]
+    names = ["topic", "partition", "offset", "key", "value", "arrival_ts"]
+    table = pa.table([pa.array(c) for c in zip(*rows)], names).cast(pq.read_schema(os.path.join(src, "part-0.parquet")))
+    pq.write_table(table, os.path.join(src, "part-3.parquet"))
+    _run_twice(spark, jobs.start_thermometer_mean, src, "sensor_records", out, str(tmp_path / "ckpt"))
+
+    seen, batches = set(), {}
+    for r in spark.read.parquet(src).collect():
+        place = r.topic, r.partition, r.offset
+        if r.topic == "park.thermo" and r.value is not None and place not in seen:
+            seen.add(place)
+            found = re.findall(r'"temperature"\s*:\s*(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=[,}\]\s]|\Z)', r.value, re.A)
+            batches.setdefault(int(r.arrival_ts.timestamp()) // 2, []).extend(map(float, found))
+    expected, total, count = [], 0.0, 0
+    for batch, values in sorted(batches.items()):
+        if values:
+            total, count = total + sum(values), count + len(values)
+            expected.append((batch, len(values), pytest.approx(total), count, pytest.approx(total / count)))
+    got = jobs.thermometer_mean_result(spark, out)
+    assert [tuple(r) for r in got.orderBy("batch_id").collect()] == expected
+    current = read_table(spark, os.path.join(out, "current")).first()
+    assert (current["count"], current.total) == (count, pytest.approx(total))
 
 
 def test_windowed_means_stream(spark, small, tmp_path):
