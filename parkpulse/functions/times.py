@@ -36,6 +36,17 @@ def utc_minute(ts: Column | str) -> Column:
     return F.timestamp_micros(_floor_div(F.unix_micros(ts), step) * F.lit(step))
 
 
+def hour_number(ts: Column | str) -> Column:
+    """Whole UTC hours since the epoch."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return _floor_div(F.unix_micros(ts), 3600 * MICROS_PER_SECOND)
+
+
+def hour_start(number: Column) -> Column:
+    """The timestamp at which an hour of :func:`hour_number` starts."""
+    return F.timestamp_micros(number * F.lit(3600 * MICROS_PER_SECOND))
+
+
 def parse_event_time(text: Column | str) -> Column:
     """Read event time text as a UTC timestamp; null when it is not valid.
 

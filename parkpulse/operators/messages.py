@@ -161,3 +161,21 @@ def query_messages(messages: DataFrame, sql: str, table: str = "messages") -> Da
         return spark.sql(sql)
     finally:
         spark.catalog.dropTempView(table)
+
+
+def log_reconciliation(records: DataFrame) -> DataFrame:
+    """What became of every record, per log partition: offsets that arrived, were delivered again or
+    are missing, records with messages and without, and their messages.
+
+    Each value is parsed once, to a count; copies are folded on these narrow rows.
+    """
+    docs = _documents(records, ())
+    items = M.message_items(F.col("_docs"), F.col("_head"))
+    found = F.size(F.filter(F.coalesce(items, F.array().cast("array<string>")), lambda x: x.startswith("{")))
+    once = docs.select(*COORDINATES, found.alias("_n")).groupBy(*COORDINATES).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("_n").alias("_n"))
+    n, first, last = F.col("_n"), F.min("offset"), F.max("offset")
+    return once.groupBy("topic", "partition").agg(
+        first.alias("first_offset"), last.alias("last_offset"), F.count(F.lit(1)).alias("records"),
+        F.sum(F.col("_rows") - 1).alias("redelivered"), (last - first + 1 - F.count(F.lit(1))).alias("missing"),
+        F.count_if(n > 0).alias("parsed"), F.count_if(n == 0).alias("quarantined"), F.sum(n).cast("bigint").alias("messages"))

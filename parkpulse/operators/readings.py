@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkpulse.functions.text import body_pieces, newline_count, reading_tokens, reading_value, wc_words
-
+from parkpulse.session import stored
 
 # Files longer than this many characters are cut into pieces of this size,
 # which are spread over the cluster, so one huge file is not one task.
@@ -110,3 +110,17 @@ def histogram_lines(hist: DataFrame) -> DataFrame:
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write one text line per row as a new text folder."""
     lines.write.text(path)
+
+
+def duplicate_files(files: DataFrame) -> DataFrame:
+    """Files whose bodies equal another file's byte for byte, with their group's size and first file.
+
+    ``files`` has ``source, file_id, body, modified_ts``.  Bodies are read once and reduced to a
+    digest; only digests, sizes and names move between tasks.
+    """
+    hashed = stored(files.where(F.col("body").isNotNull()).select(
+        "source", "file_id", "modified_ts", F.sha2("body", 256).alias("content_hash"), F.octet_length("body").cast("bigint").alias("bytes")))
+    groups = hashed.groupBy("content_hash").agg(
+        F.count(F.lit(1)).alias("files"), F.min(F.struct("modified_ts", "source", "file_id")).alias("_first")).where("files > 1")
+    is_first = (F.col("source") == F.col("_first.source")) & (F.col("file_id") == F.col("_first.file_id"))
+    return hashed.join(groups, "content_hash").select("source", "file_id", "content_hash", "files", "bytes", is_first.alias("is_first"))

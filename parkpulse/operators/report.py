@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkpulse.functions.messages import NUMERIC_FIELDS
+from parkpulse.functions.times import hour_number, hour_start
 
 REPORT_COLUMNS = ["messages", "avg_speed", "avg_vibration1", "avg_vibration2", "harness_rate",
                   "needs_maintenance", "avg_ambient_temp", "avg_ambient_humidity", "moisture_rate"]
@@ -276,3 +277,36 @@ def latest_block_states(rides: DataFrame) -> DataFrame:
     known = rides.where(F.col("destination").isNotNull() & F.col("block_location").isNotNull() & F.col("event_ts").isNotNull())
     return known.groupBy("destination", "block_location").agg(F.min(newest).alias("_m")).select(
         "destination", "block_location", *[f"_m.{c}" for c in BLOCK_STATE])
+
+
+SEATS = 12  # of a train
+
+
+def ridership_hourly(rides: DataFrame) -> DataFrame:
+    """Trains dispatched, riders and share of seats filled per ride and hour.
+
+    A train is dispatched when it reports from the station; a report sent again counts once.
+    """
+    sent = rides.where((F.col("block_location") == "station") & F.col("destination").isNotNull() & F.col("event_ts").isNotNull())
+    once = sent.groupBy("destination", "guid", "event_time").agg(F.min(F.struct(
+        "arrival_ts", "topic", "partition", "offset", "element", "event_ts", "passenger_count")).alias("_m"))
+    riders = F.sum("_m.passenger_count")
+    hours = once.groupBy("destination", hour_number(F.col("_m.event_ts")).alias("_hour")).agg(
+        F.count(F.lit(1)).alias("dispatches"), riders.alias("riders"),
+        F.try_divide(riders, SEATS * F.count("_m.passenger_count")).alias("seat_use"))
+    return hours.select("destination", hour_start(F.col("_hour")).alias("hour_start"), "dispatches", "riders", "seat_use")
+
+
+def block_vibration_trend(rides: DataFrame) -> DataFrame:
+    """Mean absolute vibration of each ride's blocks by hour, both channels pooled, and its change
+    from the clock hour before; null when that hour has no reading."""
+    channels = [F.abs(F.col(c)) for c in ("vibration1", "vibration2")]
+    total = sum((F.coalesce(F.sum(c), F.lit(0.0)) for c in channels[1:]), F.coalesce(F.sum(channels[0]), F.lit(0.0)))
+    hours = (rides.where(F.col("event_ts").isNotNull())
+             .groupBy("destination", "block_location", hour_number("event_ts").alias("_hour"))
+             .agg((F.count("vibration1") + F.count("vibration2")).alias("readings"), total.alias("_total"))
+             .where("readings > 0").withColumn("mean_abs_vibration", F.col("_total") / F.col("readings")))
+    before = Window.partitionBy("destination", "block_location").orderBy("_hour").rangeBetween(-1, -1)
+    return hours.select("destination", "block_location", hour_start(F.col("_hour")).alias("hour_start"), "readings",
+                        "mean_abs_vibration",
+                        (F.col("mean_abs_vibration") - F.first("mean_abs_vibration").over(before)).alias("change"))

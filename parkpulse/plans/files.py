@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from parkpulse.operators import readings as R
 from parkpulse.operators import sealed as S
 from parkpulse.operators import text as T
-from parkpulse.sources.tables import documents, reading_files, sealed_files, spread, vault_keys
+from parkpulse.sources.tables import documents, read_table, reading_files, sealed_files, spread, vault_keys
 
 
 # ---------------------------------------------------------------- text lines
@@ -141,3 +141,10 @@ def sealed_file_report(spark: SparkSession, base: str) -> DataFrame:
 def write_word_counts(spark: SparkSession, base: str, path: str) -> None:
     """The word frequency table of the text corpus, as Parquet."""
     T.word_count(_lines(spark, base)).write.parquet(path)
+
+
+def reading_file_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Reading files and uploads that are byte copies of another file."""
+    both = [read_table(spark, base, name).select(F.lit(name).alias("source"), "file_id", "body", "modified_ts")
+            for name in ("reading_files", "reading_uploads")]
+    return R.duplicate_files(both[0].unionByName(both[1]))

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkpulse.functions.messages import DATA_FIELDS, NUMERIC_FIELDS, RIDE_FORMAT, THERMO_FORMAT
-from parkpulse.operators import eventtime, quality, report, sketches
+from parkpulse.functions.times import utc_day
+from parkpulse.operators import eventtime, laps, quality, report, sketches
 from parkpulse.operators import messages as msg
 from parkpulse.operators import temperature as temp
 from parkpulse.sources import sinks
 from parkpulse.sources.tables import sensor_records, spread
+from parkpulse.streaming.tables import StreamTable
 
 NUMERIC = [c for _, c in NUMERIC_FIELDS]
 
@@ -197,6 +199,38 @@ def discover_schema(spark: SparkSession, base: str) -> DataFrame:
     return quality.discover_schema(quality.raw_messages(_records(spark, base)))
 
 
+def clean_telemetry(spark: SparkSession, base: str) -> DataFrame:
+    """Every real message once, resends folded together and block names repaired."""
+    return quality.clean_telemetry(land_telemetry(spark, base))
+
+
+def log_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Account of every log record, per log partition."""
+    return msg.log_reconciliation(_records(spark, base))
+
+
+def ridership_hourly(spark: SparkSession, base: str) -> DataFrame:
+    return report.ridership_hourly(dated_rides(spark, base, ["guid", "destination", "block_location", "passenger_count"]))
+
+
+def block_vibration_trend(spark: SparkSession, base: str) -> DataFrame:
+    return report.block_vibration_trend(dated_rides(spark, base, ["destination", "block_location", "vibration1", "vibration2"]))
+
+
+def _lap_messages(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
+    return laps.lap_messages(dated_rides(spark, base, ["guid", "destination", "block_location", "safety_harness"]), columns)
+
+
+def block_transit_times(spark: SparkSession, base: str) -> DataFrame:
+    """How long trains take from each block to the next, per ride and day."""
+    return laps.block_transit_times(_lap_messages(spark, base, []))
+
+
+def harness_fault_onset(spark: SparkSession, base: str) -> DataFrame:
+    """When a harness fault set in, per ride."""
+    return laps.harness_fault_onset(_lap_messages(spark, base, ["safety_harness"]))
+
+
 # ------------------------------------------------- sketches and event time
 
 def approx_distinct_guids(spark: SparkSession, base: str) -> DataFrame:
@@ -251,6 +285,13 @@ def land_telemetry_into(spark: SparkSession, base: str, table: str, quarantine:
     return version
 
 
+def write_clean_telemetry(spark: SparkSession, base: str, table: str, run: int) -> None:
+    """Store the cleaned telemetry by day of arrival.  A later ``run`` replaces the days it has
+    messages of and leaves the files of all others alone; ``streaming.tables.read_table`` reads it."""
+    rows = clean_telemetry(spark, base)
+    StreamTable(spark, table).update(rows.withColumn("period", F.unix_date(utc_day("arrival_ts"))), run)
+
+
 def landed_rides(spark: SparkSession, table: str) -> DataFrame:
     """Ride messages of the newest landed telemetry version, with their batch.
 

@@ -26,6 +26,7 @@ DDL = {
     "sensor_records": SENSOR_RECORDS_DDL,
     "ride_fragments": RIDE_FRAGMENTS_DDL,
     "reading_files": READING_FILES_DDL,
+    "reading_uploads": READING_FILES_DDL,
     "sealed_files": SEALED_FILES_DDL,
     "vault_keys": VAULT_KEYS_DDL,
     "documents": DOCUMENTS_DDL,
