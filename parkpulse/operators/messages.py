@@ -93,10 +93,10 @@ def quarantine_records(records: DataFrame) -> DataFrame:
     cut short, plain text, two documents glued) and 'not_object'.
     """
     docs = _documents(records, ("arrival_ts",))
-    reasons = docs.select(*COORDINATES, "arrival_ts",
-                          M.record_reason(F.col("value"), F.col("_docs"), F.col("_head")).alias("reason"),
-                          "value")
-    return reasons.where(F.col("reason").isNotNull()).distinct()
+    reason = M.record_reason(F.col("value"), F.col("_docs"), F.col("_head"))
+    # The outer explode keeps the filter above it, so no value is parsed a second time for the filter.
+    found = docs.select(*COORDINATES, "arrival_ts", "value", F.explode_outer(F.array(reason)).alias("reason"))
+    return found.where(F.col("reason").isNotNull()).select(*COORDINATES, "arrival_ts", "reason", "value").distinct()
 
 
 def event_times(messages: DataFrame) -> DataFrame:
