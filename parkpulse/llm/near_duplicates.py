@@ -40,7 +40,7 @@ FEW_PICKS = 3
 SINGLE_TURNS = 2  # turns in which a text meets one leader only
 FIRST_LEADERS = 16  # then one in so many texts leads; at last all
 FEW_MEETINGS = 8  # for each text of a bucket: all lead at once
-BROADCAST_PASSAGES = 1 << 22  # 32 MB
+BROADCAST_PASSAGES = 1 << 18  # 2 MB: larger ones fill the driver, which holds several copies of each broadcast
 # Odd multipliers that spread 64-bit values.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 STIR = np.uint64(0xBF58476D1CE4E5B9)
