@@ -28,6 +28,7 @@ MOST_REPEATED = 20  # percent of words in repeated passages
 MOST_SYMBOLS = 30  # symbols for 100 words
 MOST_DUPLICATE_LINES = 30  # percent of lines
 FAILING_HOST = 0.5  # share of failures above which a host is not trusted
+LEAST_STRENGTH, MOST_STRENGTH = 2.0, 1000.0  # documents that the prior weighs
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -79,15 +80,29 @@ def minor_failures(m: Column) -> Column:
             + (100 * m["n_dup_lines"] > MOST_DUPLICATE_LINES * m["n_lines"]).cast("int"))
 
 
+def prior_strength(mean: float, spread: float, chance: float) -> float:
+    """How many documents the prior weighs, by the method of moments.
+
+    ``spread`` is the variance of the hosts' failure rates and ``chance`` the
+    mean of 1 / documents.  Small hosts differ by chance alone; only what is
+    beyond that tells hosts apart.  Whatever the estimate, a single failure
+    never makes a host untrusted.
+    """
+    single = mean * (1 - mean)  # variance of one document
+    between = (spread - single * chance) / (1 - chance) if chance < 1 else 0.0
+    strength = min(MOST_STRENGTH, single / between - 1) if between > 0 else MOST_STRENGTH
+    return max(strength, (1 - FAILING_HOST) / (FAILING_HOST - mean) if mean < FAILING_HOST else 0.0, LEAST_STRENGTH)
+
+
 def host_verdicts(judged: DataFrame) -> DataFrame:
     """From ``host`` and ``failed`` of every document: ``host``, its shrunk
     ``failure_rate``, and whether the host is ``trusted``."""
     hosts = pin(judged.groupBy("host").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("failed").cast("long")).alias("f")))
     rate = F.col("f") / F.col("n")
-    overall = hosts.agg((F.sum("f") / F.sum("n")).alias("mean"), F.var_samp(rate).alias("spread")).first()
-    mean, spread = overall.mean or 0.0, overall.spread or 0.0
-    # Method of moments: how many documents the prior weighs; hosts that differ little share more.
-    strength = min(1000.0, max(2.0, mean * (1 - mean) / spread - 1)) if spread > 0 else 1000.0
+    overall = hosts.agg((F.sum("f") / F.sum("n")).alias("mean"), F.var_samp(rate).alias("spread"),
+                        F.avg(1 / F.col("n")).alias("chance")).first()
+    strength = prior_strength(overall.mean or 0.0, overall.spread or 0.0, overall.chance or 1.0)
+    mean = overall.mean or 0.0
     shrunk = (F.col("f") + strength * mean) / (F.col("n") + strength)
     return hosts.select("host", shrunk.alias("failure_rate"), (shrunk <= FAILING_HOST).alias("trusted"))
 
