@@ -53,13 +53,17 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> Da
     return rows.select("source", "source_size", "source_no", F.least(cap, F.col("weight") * level).alias("target"))
 
 
-def _position(doc_id: Column, size: Column, part: Column, seed: int) -> Column:
-    """Where a document stands in the sampling order of its source; equal rows stand together."""
-    inclusion_odds = part / (1 - part) * F.sqrt(TYPICAL_WORDS / F.greatest(size, F.lit(20)))
+def _position(doc_id: Column, size: Column, seed: int) -> Column:
+    """Where a document stands in the sampling order of its source; equal rows stand together.
+
+    The order is that of random odds by inclusion odds.  The part of the
+    inclusion odds that all documents of a source share is left out: it would
+    not change the order, but crowd the documents into few chunks.
+    """
     draw = hash_share(doc_id, seed=seed)
-    ratio = draw / (1 - draw) / inclusion_odds
+    ratio = draw / (1 - draw) / F.sqrt(TYPICAL_WORDS / F.greatest(size, F.lit(20)))
     # The ratio in (0, infinity) becomes a whole number, whose ranges are the chunks of the running total.
-    at = F.when(part > 0, (ratio / (1 + ratio) * SPAN).cast("long")).otherwise(F.lit(SPAN))
+    at = (ratio / (1 + ratio) * SPAN).cast("long")
     return F.struct(at.alias("at"), F.xxhash64(doc_id).alias("tie"), size.alias("size"))
 
 
@@ -75,7 +79,7 @@ def plan_mix(rows: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int =
     targets = pin(targets.withColumnRenamed("source", "_source"))
     placed = with_small_side(rows, targets, F.col("source").eqNullSafe(F.col("_source"))).where("part > 0").select(
         "source_no", "size", (F.col("part") * F.col("source_size")).alias("wanted"),
-        _position(F.col("doc_id"), F.col("size"), F.col("part"), seed).alias("position"))
+        _position(F.col("doc_id"), F.col("size"), seed).alias("position"))
     placed = placed.select("*", "position.at", "position.tie")
     chunks = max(1, rows.count() // ROWS_PER_CHUNK)
     summed = running(placed, ["source_no"], "at", {"size": "sum"}, chunk=-(-SPAN // chunks), tiebreak=["tie", "size"],
@@ -88,7 +92,7 @@ def plan_mix(rows: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int =
 
 def copies(doc_id: Column, size: Column, seed: int = 0) -> Column:
     """How often a document enters, beside the columns of its source's plan."""
-    enters = (F.col("part") > 0) & (_position(doc_id, size, F.col("part"), seed) <= F.col("mark"))
+    enters = (F.col("part") > 0) & (_position(doc_id, size, seed) <= F.col("mark"))
     return F.col("whole") + F.coalesce(enters, F.lit(False)).cast("long")
 
 
