@@ -15,9 +15,11 @@ labels and score 0.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
@@ -33,17 +35,20 @@ NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
     "licensed under the gnu general public license": "gpl",
     "licensed under the gnu lesser general public license": "lgpl",
+    "licensed under the gnu affero general public license": "agpl",
     "subject to the terms of the mozilla public license": "mpl",
     "redistribution and use in source and binary forms with or without modification": "bsd",
     "released under the bsd license": "bsd",
     "licensed under cc by nc 4 0": "cc-by-nc",
     "licensed under cc by sa 4 0": "cc-by-sa",
+    "licensed under cc by nc sa 4 0": "cc-by-nc-sa",
+    "licensed under cc by nc nd 4 0": "cc-by-nc-nd",
     "licensed under a creative commons attribution": "cc-by",
 }
 CHARS_PER_ERROR = 10  # a notice may hold one error for so many characters
 # Words that alone tell a notice from that of another licence: short ones must match exactly ("bsl" and "nd" are
 # licences too), longer ones may hold one error.
-NAMES = {"mit": 0, "bsd": 0, "nc": 0, "sa": 0, "apache": 1, "mozilla": 1}
+NAMES = {"mit": 0, "bsd": 0, "nc": 0, "sa": 0, "nd": 0, "apache": 1, "mozilla": 1, "lesser": 1, "affero": 1}
 
 # Lower-cases A to Z; digits, letters and all bytes of non-ASCII characters are word bytes, the rest parts words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -62,20 +67,24 @@ def _compiled() -> list[tuple[str, int, int, list[tuple[int, bytes]], regex.Patt
         most = max(1, len(raw) // CHARS_PER_ERROR)
         cuts = [len(raw) * i // (most + 1) for i in range(most + 2)]
         seeds = [(a, raw[a:b]) for a, b in zip(cuts, cuts[1:])]
-        parts = [(raw, most)]
-        for name in NAMES.keys() & set(notice.split()):
-            before, after = raw.split(b" " + name.encode() + b" ")
-            parts = [(before, most), (b" " + name.encode() + b" ", NAMES[name]), (after, most)]
+        # Naming words that follow one another count as one part.
+        parts = [(part.encode(), NAMES.get(part.split()[0], most))
+                 for part in regex.split(rf"( (?:(?:{'|'.join(NAMES)}) )+)", notice)]
         pattern = regex.compile(b"(?b)" + b"".join(
             b"(?:" + regex.escape(part, literal_spaces=True) + b"){e<=%d}" % errors for part, errors in parts))
         out.append((label, len(raw), most, seeds, pattern))
     return out
 
 
+def word_starts(words: bytes) -> np.ndarray:
+    """Places of the spaces in a text that begins with one: space ``i`` stands before word ``i``."""
+    return np.flatnonzero(np.frombuffer(words, np.uint8) == 32)
+
+
 def find_notices(words: bytes) -> list[tuple[str, int, int, int]]:
     """Notices in a text of words parted by single spaces, as ``(label, first
     word, last word, errors)``; of overlapping hits the one with the fewest errors stays."""
-    found = []
+    found, spaces = [], word_starts(words)
     for label, length, most, seeds, pattern in _compiled():
         places = set()
         for offset, seed in seeds:
@@ -83,34 +92,38 @@ def find_notices(words: bytes) -> list[tuple[str, int, int, int]]:
             while at >= 0:
                 places.add(at - offset)
                 at = words.find(seed, at + 1)
-        done = -1
+        done, known = -1, {}  # texts that repeat a notice are matched once for each surrounding
         for place in sorted(places):
             if place < done:
                 continue
             low = max(0, place - 2 * most)
-            hit = pattern.search(words, low, min(len(words), place + length + 2 * most))
-            if hit and sum(hit.fuzzy_counts) <= most:
-                done = hit.end()
-                start = hit.start() + (words[hit.start():hit.start() + 1] == b" ")
-                found.append((sum(hit.fuzzy_counts), words.count(b" ", 0, start) - 1,
-                              words.count(b" ", 0, hit.end() - 1) - 1, label))
-    kept: list[tuple[str, int, int, int]] = []
+            around = words[low:place + length + 2 * most]
+            if around not in known:
+                hit = pattern.search(around)
+                known[around] = hit and (sum(hit.fuzzy_counts), hit.start() + (around[hit.start()] == 32), hit.end())
+            if known[around] and known[around][0] <= most:
+                errors, start, end = known[around]
+                done = low + end
+                first, last = np.searchsorted(spaces, [low + start, done - 1]) - 1
+                found.append((errors, int(first), int(last), label))
+    kept: list[tuple[int, int, str, int]] = []  # by first word; none overlap
     for errors, first, last, label in sorted(found):
-        if all(last < k[1] or first > k[2] for k in kept):
-            kept.append((label, first, last, errors))
-    return sorted(kept, key=lambda k: k[1])
+        at = bisect_left(kept, (first,))
+        if (at == 0 or kept[at - 1][1] < first) and (at == len(kept) or last < kept[at][0]):
+            kept.insert(at, (first, last, label, errors))
+    return [(label, first, last, errors) for first, last, label, errors in kept]
 
 
 def scan(text: str | None) -> tuple:
     """The columns of ``FOUND`` for one text."""
     tokens = (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
     words = b" " + b" ".join(tokens) + b" "
-    starts, labels = [], set()
+    starts, labels, spaces = [], set(), word_starts(words)
     for phrase, label in PHRASES.items():
         wanted = b" " + phrase.encode() + b" "
         at = words.find(wanted)
         while at >= 0:
-            starts.append(words.count(b" ", 0, at))
+            starts.append(int(np.searchsorted(spaces, at)))
             labels.add(label)
             at = words.find(wanted, at + 1)
     notices = find_notices(words)
