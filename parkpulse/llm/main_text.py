@@ -22,13 +22,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# All of a tag after its name: quotes hold a value together only right after an equals sign.
+ATTRIBUTES = r"(?:[^>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+"
 # A comment, an empty drawing, an element whose content is not text, or a tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?:svg|math)(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>"
+    r"|<(?:svg|math)(?=[\s/])" + ATTRIBUTES + r"(?<=/)>"
     r"|<(script|style|noscript|template|svg|math|iframe|object|textarea|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL | re.IGNORECASE)
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)(" + ATTRIBUTES + r")(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s "
@@ -47,6 +49,13 @@ FURNITURE_NAMES = frozenset(
     "commentlist consent cookie cookies disqus footer form gdpr masthead menu modal nav navbar navigation newsletter "
     "notice notification overlay pagination pager popup promo promotion recommended related respond search share "
     "sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split())
+# Words that may follow such a word in a name: "comment-list" is furniture, "share-price" is not.
+PART_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons col column container content group header icons inner "
+    "item items left links list module outer panel posts right section slot stories title top unit wrap wrapper".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# What an article that lies open in its page consists of.
+OPEN_TEXT = HEADINGS | INLINE | frozenset("p blockquote pre html".split())
 # A name that begins so tells what a part has or lacks, not what it is.
 LAYOUT = frozenset("has have no non not with without".split())
 WRAPPER_WORDS = 20  # a marked part with fewer words never counts as the wrapper of a page
@@ -69,13 +78,30 @@ class Weights:
 @dataclass(slots=True)
 class Node:
     """An open or closed element: its name, parent, how it is marked as furniture
-    (``tag``, ``form`` or ``name``), and whether it or a parent is furniture."""
+    (``tag``, ``form`` or ``name``), and whether it or a parent is furniture.
+
+    Elements are numbered in page order, so those within an element have the
+    numbers from its own to ``last``."""
 
     name: str
     parent: "Node | None"
     depth: int
     mark: str = ""
+    number: int = 0
+    last: int = 0
     furniture: bool = False
+    linked: bool = False  # within a link
+    labelled: bool = False  # within the part that the page labels as its article
+    open_text: bool = True  # with all its parents of the kinds in OPEN_TEXT
+    marked: "Node | None" = None  # the nearest marked element, or the page
+
+    def __post_init__(self) -> None:
+        up, self.last = self.parent, self.number
+        if up:
+            self.linked = self.name in INLINE and (self.name == "a" or up.linked)
+            self.labelled = up.labelled
+            self.open_text = up.open_text and self.name in OPEN_TEXT
+        self.marked = self if self.mark or not up else up.marked
 
 
 def _mark(name: str, attributes: str, parent: Node) -> str:
@@ -88,6 +114,8 @@ def _mark(name: str, attributes: str, parent: Node) -> str:
         return "" if at.name in ("article", "main") else "tag"
     if not attributes or name in CONTAINERS or name in ("article", "main"):
         return ""
+    if name in HEADINGS:  # named after what they say
+        return ""
     return "name" if _named_furniture(attributes) or "hidden" in attributes.split() else ""
 
 
@@ -95,7 +123,12 @@ def _named_furniture(attributes: str) -> bool:
     for groups in NAMES.findall(attributes):
         for whole in "".join(groups).split():
             parts = re.split(r"[^a-z0-9]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", whole).lower())
-            if parts[0] not in LAYOUT and not FURNITURE_NAMES.isdisjoint(parts):
+            if parts[0] in LAYOUT:
+                continue
+            while parts and parts[-1] not in FURNITURE_NAMES and (
+                    parts[-1] in PART_WORDS or not parts[-1].isalpha()):
+                parts.pop()
+            if parts and parts[-1] in FURNITURE_NAMES:  # the last word says what a part is
                 return True
     return False
 
@@ -108,10 +141,8 @@ def _settle_furniture(nodes: list[Node], items: list[tuple[Node, str, int]], art
     holds: dict[int, int] = {}  # articles below each marked element
     if any(n.mark in ("form", "name") for n in nodes):
         for node, text, block in items:
-            if block >= 0 and not _linked(node):
-                while node.parent and not node.mark:
-                    node = node.parent
-                words[id(node)] = words.get(id(node), 0) + len(text.split())
+            if block >= 0 and not node.linked:
+                words[id(node.marked)] = words.get(id(node.marked), 0) + len(text.split())
         for node in articles:
             while node:
                 holds[id(node)] = holds.get(id(node), 0) + 1
@@ -119,9 +150,7 @@ def _settle_furniture(nodes: list[Node], items: list[tuple[Node, str, int]], art
     inside = dict(words)
     for node in reversed(nodes):
         if node.mark in ("form", "name") and id(node) in inside:
-            up = node.parent
-            while up.parent and not up.mark:
-                up = up.parent
+            up = node.parent.marked
             inside[id(up)] = inside.get(id(up), 0) + inside[id(node)]
     beside = words.get(id(nodes[0]), 0)
     for node in nodes[1:]:
@@ -134,12 +163,11 @@ def _settle_furniture(nodes: list[Node], items: list[tuple[Node, str, int]], art
                 beside += words.get(id(node), 0)
 
 
-def read(page: str) -> tuple[list[tuple[Node, str, int]], list[tuple[str, bool]]]:
-    """Texts of a page as ``(element, text, block)`` and all its tags as
-    ``(name, inside the labelled article)``; the same block number joins texts
-    that no block element parts.  Tags appear among the texts with block -1."""
+def read(page: str) -> list[tuple[Node, str, int]]:
+    """Texts of a page as ``(element, text, block)``; the same block number joins
+    texts that no block element parts.  Tags appear among the texts with block -1."""
     root = Node("html", None, 0)
-    at, block, pos, items, main, nodes, articles = root, 0, 0, [], [], [root], []
+    at, block, pos, items, nodes, articles = root, 0, 0, [], [root], []
     in_head = False
     for found in MARKUP.finditer(page):
         if found.start() > pos:
@@ -179,25 +207,19 @@ def read(page: str) -> tuple[list[tuple[Node, str, int]], list[tuple[str, bool]]
                     break
                 up = up.parent
         attributes = found[4]
-        at = Node(name, at, at.depth + 1, _mark(name, attributes, at))
+        at = Node(name, at, at.depth + 1, _mark(name, attributes, at), len(nodes))
         nodes.append(at)
         if name in ("article", "main") or "main" in attributes and MAIN.search(attributes):
-            main.append(at)
+            at.labelled = True
             if not _named_furniture(attributes):  # a comment may be an article too
                 articles.append(at)
     if pos < len(page):
         rest = page[pos:]
         items.append((at, rest[:rest.index("<")] if re.search(r"<[a-zA-Z/!]", rest) else rest, block))
+    for node in reversed(nodes[1:]):
+        node.parent.last = max(node.parent.last, node.last)
     _settle_furniture(nodes, items, articles)
-    return items, main
-
-
-def _linked(node: Node) -> bool:
-    while node.parent and node.name in INLINE:
-        if node.name == "a":
-            return True
-        node = node.parent
-    return False
+    return items
 
 
 def best_run(scores: list[float]) -> tuple[int, int]:
@@ -223,23 +245,22 @@ def extract(page: str | None, weights: Weights) -> str:
     """The main text of one page: blocks joined by an empty line."""
     if not page:
         return ""
-    items, _ = read(page)
+    items = read(page)
     scores = []
     for node, text, block in items:
         if block < 0:
             scores.append(-weights.tags.get(text, weights.other))
         else:
-            value = weights.furniture if node.furniture else weights.linked if _linked(node) else weights.word
+            value = weights.furniture if node.furniture else weights.linked if node.linked else weights.word
             scores.append(len(text.split()) * value)
     start, end = best_run(scores)
     texts = [i for i in range(start, end) if items[i][2] >= 0 and not items[i][0].furniture and items[i][1].strip()]
     if not texts:
         return ""
     # The innermost element that holds the whole run, leaving out the marks inside a paragraph.
-    shared = _path(items[texts[0]][0])
-    for i in texts[1:]:
-        other = _path(items[i][0])
-        shared = [a for a, b in zip(shared, other) if a is b]
+    held = [items[i][0] for i in texts]
+    first, last = min(held, key=lambda n: n.number), max(held, key=lambda n: n.number)
+    shared = [a for a, b in zip(_path(first), _path(last)) if a is b]
     while len(shared) > 1 and (shared[-1].name in INLINE or shared[-1].name == "p" or shared[-1].name[:1] == "h"):
         shared.pop()
     # A surrounding article holds all of the article, whatever part of it scored best.
@@ -248,16 +269,11 @@ def extract(page: str | None, weights: Weights) -> str:
             shared = shared[:k + 1]
     holder = shared[-1]
     if holder.parent:
-        inside = {id(holder)}
-        chosen = []
-        for i, (node, _, _) in enumerate(items):
-            if node.depth >= holder.depth and (id(node) in inside or id(_path(node)[holder.depth]) in inside):
-                chosen.append(i)
+        chosen = [i for i, (node, _, _) in enumerate(items) if holder.number <= node.number <= holder.last]
     else:  # the article lies open in the page: the run itself, and the paragraphs and headings next to it
-        plain = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "html"} | INLINE
-        while start > 0 and all(n.name in plain for n in _path(items[start - 1][0])):
+        while start > 0 and items[start - 1][0].open_text:
             start -= 1
-        while end < len(items) and all(n.name in plain for n in _path(items[end][0])):
+        while end < len(items) and items[end][0].open_text:
             end += 1
         chosen = range(start, end)
     blocks: dict[int, list[str]] = {}
@@ -273,13 +289,12 @@ def label_counts(page: str) -> dict[str, list[int]]:
     """How often each tag, and words in and out of links, occur outside and
     inside the part that the page itself labels as its article."""
     counts: dict[str, list[int]] = {}
-    items, main = read(page)
-    labelled = {id(n) for n in main}
-    if not labelled:
+    items = read(page)
+    if not any(node.labelled for node, _, _ in items):
         return counts
     for node, text, block in items:
-        inside = any(id(n) in labelled for n in _path(node)) and not node.furniture
-        name = text if block < 0 else "word linked" if _linked(node) else "word"
+        inside = node.labelled and not node.furniture
+        name = text if block < 0 else "word linked" if node.linked else "word"
         counts.setdefault(name, [0, 0])[inside] += 1 if block < 0 else len(text.split())
     return counts
 
