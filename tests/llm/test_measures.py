@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from parkpulse.llm import licenses, mixing, quality, sharding
 from parkpulse.sources.tables import documents
@@ -72,6 +73,17 @@ def test_quality_keeps_spotless_text_of_a_bad_host(spark):
     assert quality.keep_good(docs).columns == docs.columns
 
 
+def test_a_host_is_not_judged_by_one_document(spark):
+    # Made-up hosts of one document each; every tenth text breaks one minor rule.
+    clean = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, f"host{i}", clean.replace(" ", "# ") if i % 10 == 0 else clean) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert quality.judge(docs).where("kept").count() == 600
+    # Chance alone spreads the rates of small hosts: the prior stays strong. Real differences weaken it.
+    assert quality.prior_strength(0.1, 0.09 / 4, 1 / 4) == quality.MOST_STRENGTH
+    assert quality.prior_strength(0.1, 0.05, 1 / 100) < 3
+
+
 def plain_phrases(text):
     lowered = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
@@ -107,6 +119,11 @@ def test_license_notices_with_errors():
     assert labels("relesed under the bsd licence") == "bsd" and labels("licensed under cc by nd 4 0") == ""
     assert labels("licensed under the cpal license version 2 0") == ""
     assert labels("licensed under the apachee license version 2 0") == "apache"
+    assert labels("under the GNU; licensed under the GNU Affero General Public License") == "agpl,gpl"
+    assert labels("licensed under the gnu leser general public license") == "gpl,lgpl"
+    assert labels("Licensed under CC BY-NC-SA 4.0.") == "cc-by-nc-sa"
+    many = licenses.scan("released under the mit licence by us. " * 4000)  # made-up text that repeats a notice
+    assert len(many[7]) == 4000 and many[7][-1]["first_word"] == 7 * 3999
     notice = licenses.scan("one two Released undr the MIT licence. end")[7][0]
     assert (notice["first_word"], notice["last_word"], notice["errors"]) == (2, 6, 2)
 
@@ -182,3 +199,9 @@ def test_mix(spark, odd_rows, small, odd):
         assert copies.columns == docs.columns
         assert Counter(r.doc_id for r in copies.collect()) == sum(
             (Counter({r.doc_id: r.taken // r.size}) for r in rows if r.taken), Counter())
+
+
+def test_mix_order_spreads_over_chunks(spark):
+    rows = spark.range(20_000).select(mixing._position(F.col("id"), F.lit(500), 0)["at"].alias("at"))
+    counts = [r["count"] for r in rows.groupBy((F.col("at") * 20 / mixing.SPAN).cast("int")).count().collect()]
+    assert len(counts) == 20 and max(counts) < 1.5 * min(counts)
