@@ -10,6 +10,7 @@ from datetime import datetime, timedelta, timezone
 import brute
 import pytest
 
+from parkpulse.operators import quality
 from parkpulse.plans import telemetry
 
 TIME = re.compile(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(?:Z|\+00:00)?", re.ASCII)
@@ -374,3 +375,18 @@ def test_ride_downtime(spark, odd, msgs):
     for k, (n, over, longest) in exp.items():
         r = got[k]
         assert (r.messages, r.gaps_over_limit) == (n, over) and close(r.longest_gap_seconds, longest)
+
+
+def test_shapes_of_messages_with_repeated_keys_and_nan(spark):
+    # Made-up messages: a key that occurs twice, and a NaN beside a text that looks like one.
+    values = ['{"payload": {"format": "f", "data": {"a": 1, "a": "x"}}}',
+              '{"payload": {"format": "f", "data": {"b": NaN, "c": "1, NaN, 2"}}}']
+    records = spark.createDataFrame([("t", 0, i, datetime(2024, 1, 1), v) for i, v in enumerate(values)],
+                                    "topic string, partition int, offset long, arrival_ts timestamp, value string")
+    msgs = quality.raw_messages(records)
+    shapes = {tuple(r.fields): r.messages for r in quality.payload_shapes(msgs).collect()}
+    assert shapes == {("a",): 1, ("b", "c"): 1}
+    kinds = {r.path: r.kinds for r in quality.discover_schema(msgs).collect()}
+    assert kinds == {"payload.format": ["string"], "payload.data.a": ["string"], "payload.data.b": ["number"],
+                     "payload.data.c": ["string"]}
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
