@@ -390,3 +390,16 @@ def test_shapes_of_messages_with_repeated_keys_and_nan(spark):
     assert kinds == {"payload.format": ["string"], "payload.data.a": ["string"], "payload.data.b": ["number"],
                      "payload.data.c": ["string"]}
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_schema_counts_equal_messages_before_their_leaves(spark):
+    # Made-up messages: equal ones, a path with two kinds in one message, and a place in the log stored with two values.
+    values = [(0, '{"a": {"b": 1}, "a.b": "x"}'), (1, '{"a": {"b": 2}}'), (2, '{"a": {"b": 3}}'), (2, '{"a": {"b": 3}}'),
+              (3, '{"a": {"b": 4}, "e": {}}'), (3, '{"c": null}')]
+    records = spark.createDataFrame([("t", 0, i, datetime(2024, 1, 1), v) for i, v in values],
+                                    "topic string, partition int, offset long, arrival_ts timestamp, value string")
+    found = quality.discover_schema(quality.raw_messages(records))
+    assert {r.path: (r.messages, r.kinds) for r in found.collect()} == {"a.b": (4, ["integer", "string"]), "c": (1, ["null"])}
+    # Up to the shuffle that brings copies together a message is one row: only array elements are taken apart.
+    before_shuffle = found._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert before_shuffle.count("Generate ") == 1
