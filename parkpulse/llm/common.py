@@ -18,6 +18,16 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def carry(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and read it again, for a table that a
+    loop hands from one turn to the next.  After a checkpoint it would keep its
+    plan's size estimate, which every join multiplies: in a few turns the mere
+    digits of that number fill the driver."""
+    path = shared_dir(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def with_small_side(df: DataFrame, side: DataFrame, condition: Column, how: str = "left") -> DataFrame:
     """Join a table that is usually small: broadcast when its counted size
     allows it, a shuffled join (which Spark splits on skew) otherwise.  Pin

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parkpulse.llm.common import pin, with_small_side
+from parkpulse.llm.common import carry, pin, with_small_side
 
 PASSAGE = 5  # words
 SIMILARITY = 0.8
@@ -220,7 +220,7 @@ def connected(texts: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")).distinct()
         if unlike is not None:
             pairs = pairs.join(unlike, ["node", "leader"], "left_anti")
-        compared = pin(compare(pin(pairs), texts))
+        compared = carry(compare(pin(pairs), texts))
         alike = compared.where("alike").select("node", "leader")
         if not alike.isEmpty():
             labels = groups(alike.union(labels))
@@ -233,15 +233,15 @@ def connected(texts: DataFrame) -> DataFrame:
 
 def groups(pairs: DataFrame) -> DataFrame:
     """``node`` and ``label`` of every linked node; equal labels mean connected nodes."""
-    both = pin(pairs.union(pairs.select("leader", "node")).toDF("node", "other").distinct())
-    labels = pin(both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("label")))
+    both = carry(pairs.union(pairs.select("leader", "node")).toDF("node", "other").distinct())
+    labels = carry(both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("label")))
     while True:
         named = labels.select(F.col("node").alias("other"), F.col("label").alias("seen"))
         lowest = both.join(named, "other").groupBy("node").agg(F.min("seen").alias("seen"))
         nearer = labels.join(lowest, "node").select("node", "label", F.least("label", "seen").alias("next"))
         # Follow the label's own label too, which halves long chains.
         jump = labels.select(F.col("node").alias("next"), F.col("label").alias("far"))
-        moved = pin(nearer.join(jump, "next", "left").select(
+        moved = carry(nearer.join(jump, "next", "left").select(
             "node", F.least("next", "far").alias("label"), (F.least("next", "far") != F.col("label")).alias("moved")))
         labels = moved.select("node", "label")
         if moved.where("moved").isEmpty():

@@ -1,9 +1,10 @@
 """Near-duplicate groups against all pairs."""
 
 import random
+import re
 from collections import defaultdict
 
-from parkpulse.llm.near_duplicates import group_duplicates, keep_one
+from parkpulse.llm.near_duplicates import group_duplicates, groups, keep_one
 from parkpulse.sources.tables import documents
 
 
@@ -111,3 +112,14 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 5, 6, 8, 10]
     assert found_groups(docs.limit(0)) == [] and keep_one(docs.limit(0)).count() == 0
+
+
+def test_long_chains_keep_size_estimates_small(spark, capsys):
+    # Every turn of the loop joins the labels with themselves, which multiplies an estimate that is kept.
+    names = [bytes([i]) for i in random.Random(3).sample(range(256), 12)]
+    pairs = spark.createDataFrame([(min(p), max(p)) for p in zip(names, names[1:])], "node binary, leader binary")
+    labels = groups(pairs)
+    assert {(bytes(r.node), bytes(r.label)) for r in labels.collect()} == {(n, min(names)) for n in names}
+    labels.explain("cost")
+    estimates = re.findall(r"sizeInBytes=([^,)]+)", capsys.readouterr().out)
+    assert estimates and all(re.fullmatch(r"[\d.]+ (B|KiB|MiB)", e) for e in estimates)
