@@ -82,22 +82,18 @@ def thermometer_daily(thermo: DataFrame) -> DataFrame:
     )
 
 
-def text_readings(records: DataFrame) -> DataFrame:
-    """Thermometer readings found in the raw text of messages, valid JSON or not:
-    ``batch_id, temperature``, one row for each place that names one."""
+def record_sums(records: DataFrame) -> DataFrame:
+    """Number and sum of the thermometer readings in the raw text of each message, valid JSON or not,
+    with the record's place in the log.  Every place in the text that names a reading gives one."""
     texts = records.where((F.col("topic") == THERMO_TOPIC) & F.col("value").isNotNull())
-    found = texts.select(batch_id("arrival_ts").alias("batch_id"),
-                         F.explode(F.regexp_extract_all("value", F.lit(TEXT_READING), 1)).alias("_text"))
-    return found.select("batch_id", F.col("_text").cast("double").alias("temperature"))
-
-
-def reading_sums(rd: DataFrame) -> DataFrame:
-    """Number and sum of the readings of each batch."""
-    return rd.groupBy("batch_id").agg(F.count(F.lit(1)).alias("readings"), F.sum("temperature").alias("sum"))
+    found = F.transform(F.regexp_extract_all("value", F.lit(TEXT_READING), 1), lambda text: text.cast("double"))
+    return texts.select("topic", "partition", "offset", batch_id("arrival_ts").alias("batch_id"), found.alias("_found")).select(
+        "topic", "partition", "offset", "batch_id", F.size("_found").cast("bigint").alias("readings"),
+        F.aggregate("_found", F.lit(0.0), lambda total, t: total + t).alias("sum"))
 
 
 def running_mean(sums: DataFrame) -> DataFrame:
-    """Total, count and mean over each batch and all earlier ones, from :func:`reading_sums`."""
+    """Total, count and mean over each batch and all earlier ones, from ``readings`` and ``sum`` of each."""
     run = running(sums, [], "batch_id", {"sum": "sum", "readings": "sum"})
     return run.select("batch_id", "readings", F.col("running_sum").alias("total"),
                       F.col("running_readings").cast("bigint").alias("count"),

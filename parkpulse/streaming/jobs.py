@@ -180,12 +180,13 @@ def start_thermometer_mean(records: DataFrame, out: str, checkpoint: str,
         return rows.groupBy("period", "batch_id").agg(F.sum("readings").alias("readings"), F.sum("sum").alias("sum"))
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        news = _by_hour(temp.reading_sums(temp.text_readings(df))).persist()
+        news = merge(_by_hour(df.where("readings > 0"))).persist()
         batches.update(news, epoch_id, merge)
         total = news.agg(F.sum("sum").alias("total"), F.sum("readings").alias("count")).where("count > 0")
         _publish(current, total, epoch_id, [], {"total": F.sum, "count": F.sum})
         news.unpersist()
-    return _start(_with_ticks(records, trigger), batch, checkpoint, trigger)
+    # Only each record's sums pass through the Python workers that drop redeliveries, not its text.
+    return _start(_with_ticks(temp.record_sums(records), trigger), batch, checkpoint, trigger)
 
 
 def thermometer_mean_result(spark: SparkSession, out: str) -> DataFrame:

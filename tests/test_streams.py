@@ -12,7 +12,7 @@ import pytest
 
 from parkpulse.plans import lines as line_plans
 from parkpulse.plans import telemetry
-from parkpulse.streaming import jobs
+from parkpulse.streaming import deliveries, jobs
 from parkpulse.streaming.sources import file_records
 from parkpulse.streaming.tables import read_table
 
@@ -247,6 +247,19 @@ def test_thermometer_mean(spark, odd, tmp_path):
     assert (current["count"], current.total) == (count, pytest.approx(total))
 
 
+def test_thermometer_texts_stay_out_of_python_workers(spark, small, tmp_path, monkeypatch):
+    passed = []
+
+    def first_deliveries(records, **options):
+        passed.extend(records.columns)
+        return deliveries.first_deliveries(records, **options)
+    monkeypatch.setattr(jobs, "first_deliveries", first_deliveries)
+    src = str(tmp_path / "records")
+    _split(small, src, "sensor_records")
+    _run_twice(spark, jobs.start_thermometer_mean, src, "sensor_records", str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert passed and not {"key", "value"} & set(passed)
+
+
 def test_windowed_means_stream(spark, small, tmp_path):
     src = str(tmp_path / "records")
     _split(small, src, "sensor_records")
