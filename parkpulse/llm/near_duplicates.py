@@ -6,10 +6,13 @@ the lowest values and keeps them in text order; texts whose picks agree meet
 in a bucket.  Short texts keep fewer picks, so that an added word leaves some alike.  Since the order counts, this finds texts that are a few edits
 apart and passes by those that only share words.
 
-In its buckets every text is first compared with one leader at a time, which
-joins most of a large group without expanding it into all pairs.  Then all texts
-outside a bucket's largest group meet every text of the bucket that is not in
-their own group yet.  Only pairs inside one group are never compared.
+Most texts of a large group are alike to its most central text, the one that
+shares most buckets.  So every text is first compared with the most central one
+it meets.  Then blocks of each bucket's texts are checked against each other by
+short parity marks of their passages.  These prove most pairs unlike, and only
+the others between different groups are aligned: first the nearest for each
+text, then all.  So no bucket is expanded into its pairs, and only pairs inside
+one group are never checked.
 A pair is linked when an alignment of the two texts, within a band around the
 diagonal, matches at least ``SIMILARITY`` of their passages.  Linked texts
 form a group.
@@ -26,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkpulse.llm.common import carry, pin, with_small_side
@@ -37,9 +40,9 @@ SKETCHES = 64  # hash functions
 PICKS = 8  # passages that each of them keeps
 SHORT = 20  # passages; texts of fewer meet by FEW_PICKS, since one edit changes most larger picks
 FEW_PICKS = 3
-SINGLE_TURNS = 2  # turns in which a text meets one leader only
-FIRST_LEADERS = 16  # then one in so many texts leads; at last all
-FEW_MEETINGS = 8  # for each text of a bucket: all lead at once
+MARKS = 2048  # bits that stand for the passages of a text
+BLOCK = 1024  # texts of a bucket that are checked together
+PAIRS_HELD = 100_000  # in a task, before they are passed on
 BROADCAST_PASSAGES = 1 << 18  # 2 MB: larger ones fill the driver, which holds several copies of each broadcast
 # Odd multipliers that spread 64-bit values.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -84,6 +87,12 @@ def sketch(row: np.ndarray) -> np.ndarray:
     return np.concatenate([*few, _keys(row, PICKS)] if len(row) >= SHORT else few)
 
 
+def parity_marks(row: np.ndarray) -> bytes:
+    """One bit for each class of passages: whether the text has an odd number of them.
+    Two texts differ in at least as many passages as bits."""
+    return np.packbits((np.bincount((row % np.uint64(MARKS)).astype(np.intp), minlength=MARKS) & 1).astype(bool)).tobytes()
+
+
 def _keys(row: np.ndarray, picks: int) -> np.ndarray:
     keys = np.empty(SKETCHES, np.uint64)
     n, picks = len(row), min(picks, len(row))
@@ -146,12 +155,16 @@ def _as_lists(rows: list[np.ndarray]) -> pa.ListArray:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        node, keys = [], []
+        node, keys, sizes, marks = [], [], [], []
         for name, words in zip(batch.column(0), _lists(batch.column(1))):
             if len(words) >= PASSAGE:
+                row = passages(words)
                 node.append(name)
-                keys.append(sketch(passages(words)).view(np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(node, pa.binary()), _as_lists(keys)], ["node", "keys"])
+                keys.append(sketch(row).view(np.int64))
+                sizes.append(len(row))
+                marks.append(parity_marks(row))
+        yield pa.RecordBatch.from_arrays([pa.array(node, pa.binary()), _as_lists(keys), pa.array(sizes, pa.int32()),
+                                          pa.array(marks, pa.binary())], ["node", "keys", "size", "marks"])
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,6 +180,48 @@ def _comparisons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["node", "leader", "alike"])
 
 
+def _blocks(column: pa.ListArray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """The nodes, labels, sizes and marks of each block of texts."""
+    nodes, labels, sizes, marks = column.values.flatten()
+    labels = np.frombuffer(b"".join(labels.to_pylist()), np.uint64).reshape(-1, 2)
+    marks = np.frombuffer(b"".join(marks.to_pylist()), np.uint64).reshape(-1, MARKS // 64)
+    sizes, ends = sizes.to_numpy(), column.offsets.to_numpy()
+    return ((nodes[a:b], labels[a:b], sizes[a:b], marks[a:b]) for a, b in zip(ends, ends[1:]))
+
+
+def possible_pairs(blocks: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs of texts from two blocks, ``texts`` and ``others``, that are in different groups
+    and may be alike; with ``nearest`` only the most promising one for each of ``texts``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, size = [(pa.array([], pa.binary()), pa.array([], pa.binary()))], 0
+            for (nodes, labels, sizes, marks), (others, their_labels, their_sizes, their_marks) in zip(
+                    _blocks(batch.column(0)), _blocks(batch.column(1))):
+                left, right = [], []
+                for i in range(len(nodes)):
+                    apart = np.flatnonzero((their_labels != labels[i]).any(axis=1))
+                    differ = np.bitwise_count(their_marks[apart] ^ marks[i]).sum(axis=1, dtype=np.int64)
+                    most = (their_sizes[apart] + sizes[i]) * (1 - SIMILARITY) / (1 + SIMILARITY)
+                    near = np.flatnonzero(differ <= most + 1e-6)
+                    if nearest and len(near):
+                        near = near[[np.argmin(differ[near] - most[near])]]
+                    left.append(np.full(len(near), i))
+                    right.append(apart[near])
+                found.append((nodes.take(pa.array(np.concatenate(left))), others.take(pa.array(np.concatenate(right)))))
+                size += len(found[-1][0])
+                if size >= PAIRS_HELD:
+                    yield as_batch(found)
+                    found, size = found[:1], 0
+            yield as_batch(found)
+
+    def as_batch(found: list[tuple[pa.Array, pa.Array]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(side) for side in zip(*found)], ["node", "leader"])
+
+    pairs = blocks.select("texts", "others").mapInArrow(run, "node binary, leader binary")
+    return pairs.select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")).distinct()
+
+
 def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Add ``alike`` to pairs of ``node`` and ``leader``; ``texts`` has ``node`` and ``text``."""
     involved = pin(pairs.select("node").union(pairs.select("leader")).distinct().withColumnRenamed("node", "_wanted"))
@@ -181,54 +236,53 @@ def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return sides.mapInArrow(_comparisons, "node binary, leader binary, alike boolean")
 
 
+def shared_buckets(sketched: DataFrame) -> DataFrame:
+    """``key``, ``node`` and ``links`` of texts that meet others; ``links`` tells how central a text is."""
+    keys = sketched.select("node", F.explode("keys").alias("key"))
+    members = pin(keys.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1"))
+    # Near copies meet in many buckets. Of those that hold the same texts, one gives all pairs.
+    held = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("a"),
+                                      F.bit_xor(F.xxhash64("node", F.lit(1))).alias("b"))
+    kept = held.groupBy("n", "a", "b").agg(F.min("key").alias("key")).select("key")
+    links = members.groupBy("node").agg(F.sum("n").alias("links"))
+    return carry(members.select("key", "node").join(kept, "key").join(links, "node"))
+
+
+def in_blocks(members: DataFrame, labels: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Every two blocks of texts from a bucket that holds more than one group."""
+    placed = carry(members.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label")))
+    mixed = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"),
+                                      F.max("label").alias("high")).where("low != high").select("key", "n")
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK))
+    blocks = carry(placed.join(mixed, "key").join(sketched.select("node", "size", "marks"), "node")
+                   .groupBy("key", part.alias("part")).agg(F.collect_list(F.struct("node", "label", "size", "marks")).alias("texts")))
+    return blocks.join(blocks.toDF("key", "other", "others"), "key").where("part <= other")
+
+
 def connected(texts: DataFrame) -> DataFrame:
     """``node`` and ``label`` of texts with near-duplicates; equal labels mean one group.
 
     The groups are those that comparing every pair in every bucket would give.
     """
-    sketched = texts.select("node", word_hashes(F.col("text")).alias("words")).mapInArrow(
-        _sketches, "node binary, keys array<bigint>").dropDuplicates(["node"])
-    keys = pin(sketched).select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    members = pin(keys.join(shared, "key"))
-    labels = members.select("node", F.col("node").alias("label")).limit(0)
-    unlike, turn = None, 0
-    while True:
-        placed = pin(members.join(labels, "node", "left")
-                     .select("key", "node", F.coalesce("label", "node").alias("label")))
-        buckets = pin(placed.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("key")
-                      .agg(F.max_by("label", F.struct("n", "label")).alias("largest"),
-                           F.sum("n").alias("size"), F.max("n").alias("most")).where("size > most"))
-        size, meetings = buckets.agg(F.sum("size"), F.sum(F.col("size") * (F.col("size") - F.col("most")))).first()
-        if not size:
-            return labels
-        placed = placed.join(buckets.select("key", "largest"), "key")
-        last = turn == SINGLE_TURNS + 1 or meetings <= FEW_MEETINGS * size
-        if turn < SINGLE_TURNS and not last:
-            # The same few texts lead in many buckets, and every text meets one of them.
-            rank = F.xxhash64("node", F.lit(turn))
-            leaders = placed.groupBy("key").agg(F.min_by(F.struct("node", "label"), rank).alias("l")).select(
-                "key", F.col("l.node").alias("leader"), F.col("l.label").alias("leader_label"))
-            pairs = (placed.join(leaders, "key").where("label != leader_label").groupBy("node")
-                     .agg(F.min_by("leader", F.xxhash64("leader", F.lit(turn))).alias("leader")))
-        else:
-            # All outside a bucket's largest group lead there, a few of them first: only pairs inside a group are left.
-            chosen = F.pmod(F.xxhash64("node"), F.lit(1 if last else FIRST_LEADERS)) == 0
-            leaders = placed.where((F.col("label") != F.col("largest")) & chosen).select(
-                "key", F.col("node").alias("leader"), F.col("label").alias("leader_label"))
-            pairs = placed.join(leaders, "key").where("label != leader_label")
-        pairs = pairs.select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")).distinct()
-        if unlike is not None:
-            pairs = pairs.join(unlike, ["node", "leader"], "left_anti")
-        compared = carry(compare(pin(pairs), texts))
-        alike = compared.where("alike").select("node", "leader")
-        if not alike.isEmpty():
-            labels = groups(alike.union(labels))
-        if last:
-            return labels
-        apart = compared.where("not alike").select("node", "leader")
-        unlike = apart if unlike is None else unlike.union(apart)
-        turn += 1
+    sketched = pin(texts.select("node", word_hashes(F.col("text")).alias("words")).mapInArrow(
+        _sketches, "node binary, keys array<bigint>, size int, marks binary").dropDuplicates(["node"]))
+    members = shared_buckets(sketched)
+    central = members.groupBy("key").agg(F.max(F.struct("links", "node")).alias("central"))
+    pairs = (members.join(central, "key").groupBy("node").agg(F.max("central").alias("central"))
+             .select("node", F.col("central.node").alias("leader")).where("node != leader"))
+    labels = joined(members.select("node", F.col("node").alias("label")).limit(0), pairs, texts)
+    for nearest in (True, False):
+        labels = joined(labels, possible_pairs(in_blocks(members, labels, sketched), nearest), texts)
+    return labels
+
+
+def joined(labels: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The groups of ``labels`` after linking those ``pairs`` that are alike."""
+    pairs = carry(pairs)
+    if pairs.isEmpty():
+        return labels
+    alike = carry(compare(pairs, texts).where("alike").select("node", "leader"))
+    return labels if alike.isEmpty() else groups(alike.union(labels))
 
 
 def groups(pairs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 from collections import defaultdict
 
+from parkpulse.llm import near_duplicates
 from parkpulse.llm.near_duplicates import group_duplicates, groups, keep_one
 from parkpulse.sources.tables import documents
 
@@ -89,6 +90,29 @@ def test_copies_that_only_their_base_holds_together(spark):
     assert found_groups(docs) == expected
 
 
+def test_large_group_is_not_expanded_into_pairs(spark, monkeypatch):
+    # Made-up copies of one text: half are close to it, half have so many edits that they are like no other.
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 401):
+        words = list(base)
+        for at in rng.sample(range(150), 1 + i % 2 * 5):
+            words[at] = f"edit{i}at{at}"
+        rows.append((i, " ".join(words)))
+    aligned_pairs = []
+    compare = near_duplicates.compare
+
+    def counted(pairs, texts):
+        aligned_pairs.append(pairs.count())
+        return compare(pairs, texts)
+
+    monkeypatch.setattr(near_duplicates, "compare", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert found_groups(docs) == plain_groups(rows)
+    assert sum(aligned_pairs) < 4 * len(rows)
+
+
 def test_short_texts_with_added_words(spark):
     # Made-up texts of 8 to 30 words, each with a copy that has one or two more words at an end.
     rows = []
