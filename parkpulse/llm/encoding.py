@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import heapq
 import math
-from array import array
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -24,10 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkpulse.llm.pieces import Pieces, pieces
+from parkpulse.llm.pieces import SPACE, Pieces, pieces
 
-CACHED = 250_000  # segments in each of the two generations that a process remembers
+CACHED = 200_000  # segments in each of the two generations that a process remembers
 LONGEST_CACHED = 48  # characters; longer segments are rare and not worth the memory
+# Score of a segment's best ids, what the second best costs more, and whether the ids spell the segment.
+FIGURES = np.dtype([("score", "f8"), ("loss", "f8"), ("spelled", "i8")])
+HEAD = FIGURES.itemsize
+NOTHING = pack("=ddq", 0.0, math.inf, True)  # an empty segment, solved
+NO_EDGE = (0, -1, 0.0)
 
 ENCODED = ("n_pieces long, ids array<int>, score double, alternatives array<struct<score: double, "
            "changes: array<struct<start: int, end: int, ids: array<int>>>>>, restored boolean")
@@ -39,8 +44,8 @@ class Encoder:
     def __init__(self, vocabulary: Pieces, n_best: int) -> None:
         self.vocabulary = vocabulary
         self.n_best = n_best
-        self.solved: dict[str, tuple[bytes, float, float]] = {"": (b"", 0.0, np.inf)}
-        self.older: dict[str, tuple[bytes, float, float]] = {}
+        self.solved: dict[str, bytes] = {"": NOTHING}
+        self.older: dict[str, bytes] = {}
         self.ranked: dict[str, list[tuple[float, list[int]]]] = {}
 
     def edges(self, segment: str) -> list[tuple[int, tuple[int, int, float]]]:
@@ -77,29 +82,47 @@ class Encoder:
                 out += self.vocabulary.unknown(segment[at])
         return out
 
-    def solve(self, segment: str) -> tuple[bytes, float, float]:
-        """Best ids as int32 bytes, their score, and what the second best costs more."""
+    def solve(self, segment: str) -> bytes:
+        """A segment's ``FIGURES``, then its best ids as int32: one object, since so many are remembered."""
         found = self.older.get(segment) or self.solve_anew(segment)
         if len(segment) <= LONGEST_CACHED:
             if len(self.solved) >= CACHED:
-                self.older, self.solved = self.solved, {"": (b"", 0.0, np.inf)}
+                self.older, self.solved = self.solved, {"": NOTHING}
             self.solved[segment] = found
         return found
 
-    def solve_anew(self, segment: str) -> tuple[bytes, float, float]:
+    def solve_anew(self, segment: str) -> bytes:
         n = len(segment)
-        edges = self.edges(segment)
-        best, won = self.forward(edges, n)
-        path, at, on_path = [], n, bytearray(n + 1)
+        best, won, second = [0.0] + [-math.inf] * n, [NO_EDGE] * (n + 1), [NO_EDGE] * (n + 1)
+        for last, edge in self.edges(segment):
+            length, _, gain = edge
+            last += 1
+            score = best[last - length] + gain
+            if score > best[last]:
+                best[last] = score
+                second[last] = won[last]
+                won[last] = edge
+            else:
+                length, _, gain = second[last]
+                if not length or score > best[last - length] + gain:
+                    second[last] = edge
+        # The second best leaves the best path once, at the place where that costs least.
+        ids, at, loss = [], n, math.inf
         while at:
-            on_path[at] = 1
+            length, _, gain = second[at]
+            if length:
+                cost = best[at] - best[at - length] - gain
+                if cost < loss:
+                    loss = cost
             length, piece, _ = won[at]
             at -= length
-            path.append((at, piece))
-        # The second best leaves the best path once, at the place where that costs least.
-        loss = min([best[last + 1] - best[last + 1 - length] - gain for last, (length, _, gain) in edges
-                    if on_path[last + 1] and length != won[last + 1][0]], default=math.inf)
-        return array("i", self.ids_of(segment, path[::-1])).tobytes(), best[-1], loss
+            if piece >= 0:
+                ids.append(piece)
+            else:
+                ids += self.vocabulary.unknown(segment[at])[::-1]
+        ids.reverse()
+        spelled = b"".join(map(self.vocabulary.spelled.__getitem__, ids))
+        return pack(f"=ddq{len(ids)}i", best[-1], loss, spelled == segment.replace(SPACE, " ").encode("utf-8", "replace"), *ids)
 
     def rank(self, segment: str) -> list[tuple[float, list[int]]]:
         """The ``n_best`` segmentations of a segment as ``(score, ids)``, best first."""
@@ -129,18 +152,23 @@ class Encoder:
                 heapq.heappush(agenda, (-(behind + score + best[start]), count, start, behind + score,
                                         ((start, piece), path)))
         if len(segment) <= LONGEST_CACHED:
-            if len(self.ranked) >= CACHED // 10:
+            if len(self.ranked) >= CACHED // 8:
                 self.ranked.clear()
             self.ranked[segment] = found
         return found
 
     def encode(self, text: str) -> tuple[bytes, float, list[dict]]:
         """Best ids as int32 bytes, their score, and the runners-up as changes to the best ids."""
+        return self.encode_checked(text)[:3]
+
+    def encode_checked(self, text: str) -> tuple[bytes, float, list[dict], bool]:
+        """Best ids as int32 bytes, their score, the runners-up as changes to the best ids,
+        and whether the ids give back the text."""
         segments = self.vocabulary.segments(text)
         solved = [self.solved.get(s) or self.solve(s) for s in segments]
-        ids = b"".join([s[0] for s in solved])
-        figures = np.array([s[1:] for s in solved]).reshape(-1, 2)
-        score, loss = float(figures[:, 0].sum()), figures[:, 1]
+        ids = b"".join([s[HEAD:] for s in solved])
+        figures = np.frombuffer(b"".join([s[:HEAD] for s in solved]), FIGURES)
+        score, loss = float(figures["score"].sum()), figures["loss"]
         # A runner-up changes only segments among the n_best - 1 with the smallest losses.
         open_to_change = np.flatnonzero(np.isfinite(loss))
         wanted = self.n_best - 1
@@ -158,11 +186,13 @@ class Encoder:
         for lost, changed in combined[1:]:
             changes = []
             for at, k in changed:
-                start = sum(len(s[0]) for s in solved[:at]) // 4
-                changes.append({"start": start, "end": start + len(solved[at][0]) // 4,
+                start = sum(len(s) - HEAD for s in solved[:at]) // 4
+                changes.append({"start": start, "end": start + (len(solved[at]) - HEAD) // 4,
                                 "ids": self.rank(segments[at])[k][1]})
             alternatives.append({"score": score - lost, "changes": changes})
-        return ids, score, alternatives
+        # Segments that are spelled as they stand make up the text, but for the vocabulary's space sign.
+        restored = bool(figures["spelled"].all()) and SPACE not in text or self.decode(np.frombuffer(ids, np.int32).tolist()) == text
+        return ids, score, alternatives, restored
 
     def decode(self, ids: list[int]) -> str:
         spelled = b"".join(map(self.vocabulary.spelled.__getitem__, ids))
@@ -211,14 +241,13 @@ def encode_documents(documents: DataFrame, model: bytes, n_best: int = 3, doc_id
                         others.append(None)
                         restored.append(None)
                         continue
-                    ids, score, alternatives = coder.encode(value)
+                    ids, score, alternatives, back = coder.encode_checked(value)
                     offsets.append(end)
                     end += len(ids) // 4
                     parts.append(ids)
                     scores.append(score)
                     others.append(alternatives)
-                    back = coder.decode(np.frombuffer(ids, np.int32).tolist())
-                    restored.append(back == value)
+                    restored.append(back)
                 flat = pa.array(np.frombuffer(b"".join(parts), np.int32))
                 lists = pa.ListArray.from_arrays(pa.array([*offsets, end], pa.int32()), flat)
                 yield pa.RecordBatch.from_arrays(
